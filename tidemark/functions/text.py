@@ -65,16 +65,32 @@ def is_valid_email(c) -> Column:
     return F.coalesce(_col(c).rlike(EMAIL_PATTERN), F.lit(False))
 
 
+def id_from_text(t) -> Column:
+    """Trimmed text to bigint when it is a whole decimal number (``12.0`` is 12)."""
+    t = _col(t)
+    dec = F.when(t.rlike(_DECIMAL_ID), t.try_cast("decimal(38,6)"))
+    return F.when(dec == F.floor(dec), dec).try_cast("bigint")
+
+
+def timestamp_from_text(t) -> Column:
+    """Trimmed ISO date or date-time text to ``timestamp_ntz``; null when invalid."""
+    t = _col(t)
+    return F.when(t.rlike(_ISO_DATE_TIME), t.try_cast("timestamp_ntz"))
+
+
+def amount_from_text(t) -> Column:
+    """Trimmed decimal number text (sign, fraction, exponent allowed) to double."""
+    t = _col(t)
+    return F.when(t.rlike(_DECIMAL_NUMBER), t.try_cast("double"))
+
+
 def parse_id(c, tokens=NULL_TOKENS) -> Column:
     """Landed id text to bigint: trimmed, whole decimal (``12.0`` is 12).
 
     Anything else (words, fractions, exponents, values beyond 64 bits, null
     tokens) is null.
     """
-    t = clean_text(c, tokens)
-    dec = F.when(t.rlike(_DECIMAL_ID), t.try_cast("decimal(38,6)"))
-    whole = F.when(dec == F.floor(dec), dec)
-    return whole.try_cast("bigint")
+    return id_from_text(clean_text(c, tokens))
 
 
 def parse_timestamp(c, tokens=NULL_TOKENS) -> Column:
@@ -84,14 +100,12 @@ def parse_timestamp(c, tokens=NULL_TOKENS) -> Column:
     space or ``T`` and ``HH:MM:SS`` with an optional fraction. A date alone is
     midnight.
     """
-    t = clean_text(c, tokens)
-    return F.when(t.rlike(_ISO_DATE_TIME), t.try_cast("timestamp_ntz"))
+    return timestamp_from_text(clean_text(c, tokens))
 
 
 def parse_amount(c, tokens=NULL_TOKENS) -> Column:
     """Decimal number text (sign, fraction, exponent allowed) to double."""
-    t = clean_text(c, tokens)
-    return F.when(t.rlike(_DECIMAL_NUMBER), t.try_cast("double"))
+    return amount_from_text(clean_text(c, tokens))
 
 
 def parse_path_integer(c) -> Column:

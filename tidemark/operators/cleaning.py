@@ -41,16 +41,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import (
+    amount_from_text,
+    id_from_text,
     is_valid_email,
     normalize_email,
     null_if_token,
-    parse_amount,
-    parse_id,
-    parse_timestamp,
     strip_text,
+    timestamp_from_text,
 )
 from tidemark.operators.quantiles import approx_fence, exact_fence
-from tidemark.operators.skew import find_hot_keys, salted_join
+from tidemark.operators.skew import SALT, find_hot_keys
 from tidemark.tables import ARRIVAL, DEFAULT_AS_OF
 
 ROW_ID = "_row"
@@ -75,53 +75,89 @@ def _arrival_cols() -> list[Column]:
             F.col("src_file"), F.col("src_line").cast("long").alias("src_line")]
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Rebalance a scan that has fewer splits than the cluster has cores.
+
+    Landed tables usually arrive as many files and already scan in parallel;
+    a table stored as one or two large row groups would otherwise be parsed
+    by one or two tasks. Call this after taking the row id, which depends on
+    the scan's splits.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 # ---------------------------------------------------------------- typing
 
 
+def _purchase_texts(records: DataFrame, row_id: bool) -> DataFrame:
+    """Stage 1 and 2: null tokens to null, then trimmed text per field.
+
+    Parsing happens in a later projection over these columns, so each regular
+    expression runs once per value instead of once per use.
+    """
+    raw = records.select(
+        *_arrival_cols(),
+        *([F.monotonically_increasing_id().alias(ROW_ID)] if row_id else []),
+        F.col("purchase_id").alias("purchase_id_text"),
+        *[null_if_token(c).alias(f"_{c}") for c in PURCHASE_COLUMNS])
+    raw = spread_scan(raw)
+    return raw.select(
+        "*", *[strip_text(F.col(f"_{c}")).alias(f"_t_{c}") for c in PURCHASE_COLUMNS])
+
+
 def typed_purchase_lines(records: DataFrame) -> DataFrame:
     """Every landed purchase line with its typed values; nothing dropped.
 
     Ids, dates and amounts that do not parse are null; the product is
     trimmed (null when null or a null token).
     """
-    return records.select(
-        *_arrival_cols(),
-        parse_id("purchase_id").alias("purchase_id"),
-        parse_id("client_id").alias("client_id"),
-        parse_timestamp("date_purchase").alias("date_purchase"),
-        parse_amount("amount").alias("amount"),
-        strip_text(null_if_token("product")).alias("product"),
-    ).select("src_file", "src_line", "landed_at", *PURCHASE_COLUMNS)
+    t = _purchase_texts(records, row_id=False)
+    return t.select(
+        "src_file", "src_line", "landed_at",
+        id_from_text("_t_purchase_id").alias("purchase_id"),
+        id_from_text("_t_client_id").alias("client_id"),
+        timestamp_from_text("_t_date_purchase").alias("date_purchase"),
+        amount_from_text("_t_amount").alias("amount"),
+        F.col("_t_product").alias("product"))
 
 
 def _purchase_lines(records: DataFrame) -> DataFrame:
-    return records.select(
-        *_arrival_cols(),
-        F.monotonically_increasing_id().alias(ROW_ID),
-        F.col("purchase_id").alias("purchase_id_text"),
-        parse_id("purchase_id").alias("purchase_id"),
-        parse_id("client_id").alias("client_id"),
-        parse_timestamp("date_purchase").alias("date_purchase"),
-        parse_amount("amount").alias("amount"),
-        strip_text(F.coalesce(null_if_token("product"), F.lit("Unknown Product"))).alias("product"),
-        null_if_token("date_purchase").isNotNull().alias("_has_date"),
-        null_if_token("amount").isNotNull().alias("_has_amount"),
-    )
+    t = _purchase_texts(records, row_id=True)
+    return t.select(
+        *ARRIVAL, ROW_ID, "purchase_id_text",
+        id_from_text("_t_purchase_id").alias("purchase_id"),
+        id_from_text("_t_client_id").alias("client_id"),
+        timestamp_from_text("_t_date_purchase").alias("date_purchase"),
+        amount_from_text("_t_amount").alias("amount"),
+        strip_text(F.coalesce("_product", F.lit("Unknown Product"))).alias("product"),
+        F.col("_date_purchase").isNotNull().alias("_has_date"),
+        F.col("_amount").isNotNull().alias("_has_amount"))
 
 
 def _client_lines(records: DataFrame) -> DataFrame:
-    email = null_if_token("email")
-    return records.select(
+    raw = records.select(
         *_arrival_cols(),
         F.monotonically_increasing_id().alias(ROW_ID),
         F.col("client_id").alias("client_id_text"),
-        parse_id("client_id").alias("client_id"),
-        strip_text(F.coalesce(null_if_token("name"), F.lit("Unknown"))).alias("name"),
-        email.isNotNull().alias("_has_email"),
-        normalize_email(email).alias("email"),
-        parse_timestamp("date_inscription").alias("date_inscription"),
-        strip_text(F.coalesce(null_if_token("country"), F.lit("Unknown"))).alias("country"),
-    )
+        *[null_if_token(c).alias(f"_{c}") for c in CLIENT_COLUMNS])
+    t = spread_scan(raw).select("*", strip_text("_client_id").alias("_t_client_id"),
+                   strip_text("_date_inscription").alias("_t_date"))
+    return t.select(
+        *ARRIVAL, ROW_ID, "client_id_text",
+        id_from_text("_t_client_id").alias("client_id"),
+        strip_text(F.coalesce("_name", F.lit("Unknown"))).alias("name"),
+        F.col("_email").isNotNull().alias("_has_email"),
+        normalize_email("_email").alias("email"),
+        timestamp_from_text("_t_date").alias("date_inscription"),
+        strip_text(F.coalesce("_country", F.lit("Unknown"))).alias("country"))
+
+
+def _landed_client_ids(records: DataFrame) -> DataFrame:
+    """Parsed client ids of landed purchase lines (one column: cheap to scan)."""
+    return records.select(id_from_text(strip_text(null_if_token("client_id"))).alias("client_id"))
 
 
 # ---------------------------------------------------------------- helpers
@@ -197,7 +233,9 @@ class ClientCleaning:
                   .when(F.col("date_inscription").isNull(), "invalid_date")
                   .when(F.col("date_inscription") > as_of, "future_date")
                   .when(~is_valid_email(F.col("email")), "invalid_email"))
-        self.tagged_rows = lines.withColumn("reason", reason)
+        # Written once to the shared checkpoint folder: counters, quarantine
+        # and de-duplication all read the tagged rows without re-parsing.
+        self.tagged_rows = lines.withColumn("reason", reason).checkpoint(eager=True)
         passing = self.tagged_rows.where(F.col("reason").isNull())
         by_id = _first_arrival(passing, "client_id", ("name", "email", "date_inscription", "country"))
         self._winners = _first_arrival(by_id, "email",
@@ -224,9 +262,10 @@ class ClientCleaning:
 class PurchaseCleaning:
     """Cleaning of landed purchase lines against the clean clients.
 
-    Building it runs two small jobs: a sample to find hot client ids (for the
-    salted foreign-key join) and the outlier fence, a single row that the
-    rest of the plan uses as literals. Everything else stays lazy.
+    Building it runs three jobs: a one-column sample that finds hot client
+    ids (for the salted foreign-key join), a checkpoint of the rows tagged
+    through the client check, and the outlier fence, a single row that the
+    rest of the plan uses as literals. Everything after that stays lazy.
     """
 
     records: DataFrame
@@ -248,14 +287,29 @@ class PurchaseCleaning:
                   .when(F.col("amount").isNull() | F.isnan("amount") | (F.col("amount") <= 0),
                         "invalid_amount"))
         pre = lines.withColumn("reason", reason)
-        ok = pre.where(F.col("reason").isNull()).drop("reason")
-        bad = pre.where(F.col("reason").isNotNull())
 
+        # Rule 5 in one pass over all rows: rows that already failed get a
+        # null key (they can never match) and a spread of negative salts, so
+        # they neither pile up in one task nor need a second scan.
         known = self.clean_clients.select("client_id").withColumn("_known", F.lit(True))
-        hot = find_hot_keys(ok, "client_id") if self.salts > 1 else []
-        ok = salted_join(ok, known, "client_id", "left", hot, self.salts, F.col(ROW_ID))
-        ok = ok.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("invalid_client")))
-        self.after_client_check = bad.unionByName(ok.drop("_known"))
+        hot = find_hot_keys(_landed_client_ids(self.records), "client_id") if self.salts > 1 else []
+        passing = F.col("reason").isNull()
+        keyed = pre.withColumn("_key", F.when(passing, F.col("client_id")))
+        salt = F.when(~passing, -1 - F.pmod(F.col(ROW_ID), F.lit(64)))
+        if hot:
+            salt = salt.when(F.col("client_id").isin(hot),
+                             F.pmod(F.xxhash64(ROW_ID), F.lit(self.salts)))
+        keyed = keyed.withColumn(SALT, salt.otherwise(F.lit(0)).cast("int"))
+        copies = (F.when(F.col("client_id").isin(hot), F.sequence(F.lit(0), F.lit(self.salts - 1)))
+                  .otherwise(F.array(F.lit(0)))) if hot else F.array(F.lit(0))
+        known = known.select(F.col("client_id").alias("_key"), "_known",
+                             F.explode(copies).alias(SALT))
+        joined = keyed.join(known, ["_key", SALT], "left")
+        joined = joined.withColumn("reason", F.when(
+            passing & F.col("_known").isNull(), F.lit("invalid_client")).otherwise(F.col("reason")))
+        # The fence needs a full pass before any row can be judged: keep the
+        # tagged rows in the shared checkpoint folder instead of re-parsing.
+        self.after_client_check = joined.drop("_key", SALT, "_known").checkpoint(eager=True)
 
         reaching_fence = self.after_client_check.where(F.col("reason").isNull())
         self.fence_input = reaching_fence
