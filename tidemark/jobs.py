@@ -13,10 +13,20 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import api, marts, metadata, quality, reports
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, typed_purchase_lines
-from tidemark.tables import COLLECTIONS, DEFAULT_AS_OF, read_table
+from tidemark.plans import dashboards, incremental, refresh
+from tidemark.sources import files
+from tidemark.tables import (
+    CLIENT_SUMMARY_SCHEMA,
+    COLLECTIONS,
+    DEFAULT_AS_OF,
+    checkpointed,
+    new_run_dir,
+    read_table,
+)
 
 
 @dataclass
@@ -271,3 +281,97 @@ def answer_client_pages(spark, root) -> DataFrame:
 def answer_top_client_calls(spark, root) -> DataFrame:
     return api.answer_top_client_calls(read_table(spark, root, "api_calls"),
                                        curated(spark, root).summary)
+
+
+# ------------------------------------------------------------- pipeline jobs
+# Each writes into a new folder under the shared checkpoint folder.
+
+
+def build_silver(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Silver job on the landed tables; returns the cleaning counters."""
+    out = new_run_dir(spark, "silver")
+    counters, _, _ = refresh.build_silver(
+        spark, read_table(spark, root, "client_records"),
+        read_table(spark, root, "purchase_records"), out, "1", as_of)
+    return refresh.silver_counters_frame(spark, counters)
+
+
+def _silver_paths(spark, root, as_of):
+    out = new_run_dir(spark, "refresh")
+    _, outputs, _ = refresh.build_silver(
+        spark, read_table(spark, root, "client_records"),
+        read_table(spark, root, "purchase_records"), out, "1", as_of)
+    return out, outputs
+
+
+def build_gold(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Gold job reading the silver tables it first builds; returns per-table totals."""
+    out, silver = _silver_paths(spark, root, as_of)
+    rows, _ = refresh.build_gold(spark, silver["silver/clients"], silver["silver/purchases"],
+                                 out, "1")
+    return refresh.gold_frame(spark, rows)
+
+
+def publish_gold(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Silver, gold, then publish the collections and the refresh metadata."""
+    out, silver = _silver_paths(spark, root, as_of)
+    _, gold = refresh.build_gold(spark, silver["silver/clients"], silver["silver/purchases"],
+                                 out, "1")
+    loads, _ = refresh.publish_gold(spark, gold, read_table(spark, root, "refresh_meta"), out, "1")
+    return refresh.loads_frame(spark, loads)
+
+
+def publish_documents(spark, root) -> DataFrame:
+    """Publish the client summary as JSON documents; returns client_id and document."""
+    path = new_run_dir(spark, "clients")
+    summary = curated(spark, root).summary
+    files.publish_documents(summary, path, "client_id")
+    docs = spark.read.text(path).select(F.col("value").alias("document"))
+    return docs.select(F.get_json_object("document", "$.client_id").cast("long").alias("client_id"),
+                       "document")
+
+
+def read_documents(spark, root) -> DataFrame:
+    """Publish the client summary, then read the collection back as a table."""
+    path = new_run_dir(spark, "clients")
+    files.publish_documents(curated(spark, root).summary, path, "client_id")
+    return files.read_documents(spark, path, CLIENT_SUMMARY_SCHEMA)
+
+
+def export_csv(spark, root) -> DataFrame:
+    """Export the client summary as CSV files and read them back."""
+    path = new_run_dir(spark, "export")
+    files.write_csv(curated(spark, root).summary, path)
+    return files.read_csv(spark, path, CLIENT_SUMMARY_SCHEMA)
+
+
+def merge_new_purchase_files(spark, root, runs: int = 4, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Merge the landed purchase files in ``runs`` increasing cut-offs, the last
+    one repeated, and return silver purchases after the final run."""
+    state = new_run_dir(spark, "merge")
+    records = read_table(spark, root, "purchase_records")
+    clients = checkpointed(ClientCleaning(read_table(spark, root, "client_records"), as_of).clean)
+    lo, hi = records.agg(F.min("landed_at"), F.max("landed_at")).first()
+    if lo is None:
+        return incremental.merge_new_purchase_files(spark, state, records, clients, DEFAULT_AS_OF,
+                                                    as_of)
+    cutoffs = [lo + (hi - lo) * (i + 1) / runs for i in range(runs)] + [hi]
+    out = None
+    for c in cutoffs:
+        out = incremental.merge_new_purchase_files(spark, state, records, clients, c, as_of)
+    return out
+
+
+def serve_api_log(spark, root) -> DataFrame:
+    c = curated(spark, root)
+    return dashboards.serve_api_log(read_table(spark, root, "api_calls"), c.summary, c.products,
+                                    c.months, read_table(spark, root, "refresh_meta"))
+
+
+def client_dashboard(spark, root) -> DataFrame:
+    return dashboards.client_dashboard(curated(spark, root).summary)
+
+
+def product_dashboard(spark, root) -> DataFrame:
+    c = curated(spark, root)
+    return dashboards.product_dashboard(c.products, c.months)

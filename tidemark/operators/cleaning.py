@@ -51,7 +51,7 @@ from tidemark.functions.text import (
 )
 from tidemark.operators.quantiles import approx_fence, exact_fence
 from tidemark.operators.skew import SALT, find_hot_keys
-from tidemark.tables import ARRIVAL, DEFAULT_AS_OF
+from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, checkpointed
 
 ROW_ID = "_row"
 KEPT = "kept"
@@ -235,7 +235,7 @@ class ClientCleaning:
                   .when(~is_valid_email(F.col("email")), "invalid_email"))
         # Written once to the shared checkpoint folder: counters, quarantine
         # and de-duplication all read the tagged rows without re-parsing.
-        self.tagged_rows = lines.withColumn("reason", reason).checkpoint(eager=True)
+        self.tagged_rows = checkpointed(lines.withColumn("reason", reason))
         passing = self.tagged_rows.where(F.col("reason").isNull())
         by_id = _first_arrival(passing, "client_id", ("name", "email", "date_inscription", "country"))
         self._winners = _first_arrival(by_id, "email",
@@ -309,7 +309,7 @@ class PurchaseCleaning:
             passing & F.col("_known").isNull(), F.lit("invalid_client")).otherwise(F.col("reason")))
         # The fence needs a full pass before any row can be judged: keep the
         # tagged rows in the shared checkpoint folder instead of re-parsing.
-        self.after_client_check = joined.drop("_key", SALT, "_known").checkpoint(eager=True)
+        self.after_client_check = checkpointed(joined.drop("_key", SALT, "_known"))
 
         reaching_fence = self.after_client_check.where(F.col("reason").isNull())
         self.fence_input = reaching_fence

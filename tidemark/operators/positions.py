@@ -23,12 +23,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.tables import checkpointed
+
 _LOW_BITS = 33  # monotonically_increasing_id = (partition index << 33) + row index
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` ordered by ``order`` with a 1-based ``name`` column, fully distributed."""
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order))
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))
     counts = dict(tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("c")).collect())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,27 +98,35 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that need scratch or output space take a sub-folder of it. It must
-    be set on the session; use :func:`ensure_shared_dir` where it may not be.
+    Jobs checkpoint into it and take sub-folders of it for their outputs.
+    On a cluster it must name shared storage. Only a local session without
+    the setting gets a temporary folder of its own.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if conf:
+            sc.setCheckpointDir(conf)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        d = sc.getCheckpointDir()
     return d
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
     """:func:`shared_dir`, setting ``fallback`` only when the session has none."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(fallback)
-        return spark.sparkContext.getCheckpointDir()
+    return shared_dir(spark)
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
