@@ -51,7 +51,7 @@ from tidemark.functions.text import (
 )
 from tidemark.operators.quantiles import approx_fence, exact_fence
 from tidemark.operators.skew import SALT, find_hot_keys
-from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, checkpointed
+from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, staged
 
 ROW_ID = "_row"
 KEPT = "kept"
@@ -155,9 +155,9 @@ def _client_lines(records: DataFrame) -> DataFrame:
         strip_text(F.coalesce("_country", F.lit("Unknown"))).alias("country"))
 
 
-def _landed_client_ids(records: DataFrame) -> DataFrame:
-    """Parsed client ids of landed purchase lines (one column: cheap to scan)."""
-    return records.select(id_from_text(strip_text(null_if_token("client_id"))).alias("client_id"))
+def _landed_client_id() -> Column:
+    """Parsed client id of a landed purchase line."""
+    return id_from_text(strip_text(null_if_token("client_id")))
 
 
 # ---------------------------------------------------------------- helpers
@@ -235,7 +235,7 @@ class ClientCleaning:
                   .when(~is_valid_email(F.col("email")), "invalid_email"))
         # Written once to the shared checkpoint folder: counters, quarantine
         # and de-duplication all read the tagged rows without re-parsing.
-        self.tagged_rows = checkpointed(lines.withColumn("reason", reason))
+        self.tagged_rows = staged(lines.withColumn("reason", reason))
         passing = self.tagged_rows.where(F.col("reason").isNull())
         by_id = _first_arrival(passing, "client_id", ("name", "email", "date_inscription", "country"))
         self._winners = _first_arrival(by_id, "email",
@@ -292,7 +292,7 @@ class PurchaseCleaning:
         # null key (they can never match) and a spread of negative salts, so
         # they neither pile up in one task nor need a second scan.
         known = self.clean_clients.select("client_id").withColumn("_known", F.lit(True))
-        hot = find_hot_keys(_landed_client_ids(self.records), "client_id") if self.salts > 1 else []
+        hot = (find_hot_keys(self.records, _landed_client_id()) if self.salts > 1 else [])
         passing = F.col("reason").isNull()
         keyed = pre.withColumn("_key", F.when(passing, F.col("client_id")))
         salt = F.when(~passing, -1 - F.pmod(F.col(ROW_ID), F.lit(64)))
@@ -309,7 +309,7 @@ class PurchaseCleaning:
             passing & F.col("_known").isNull(), F.lit("invalid_client")).otherwise(F.col("reason")))
         # The fence needs a full pass before any row can be judged: keep the
         # tagged rows in the shared checkpoint folder instead of re-parsing.
-        self.after_client_check = checkpointed(joined.drop("_key", SALT, "_known"))
+        self.after_client_check = staged(joined.drop("_key", SALT, "_known"))
 
         reaching_fence = self.after_client_check.where(F.col("reason").isNull())
         self.fence_input = reaching_fence

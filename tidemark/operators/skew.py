@@ -22,22 +22,23 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def find_hot_keys(df: DataFrame, key: str, max_keys: int = 16,
+def find_hot_keys(df: DataFrame, key: Column | str, max_keys: int = 16,
                   fraction: float = 0.02, seed: int = 7) -> list:
-    """Keys holding more than ``1 / max_keys`` of a sample of ``df``.
+    """Keys holding more than ``1 / max_keys`` of the rows of ``df``, from a sample.
 
-    At most ``max_keys`` keys can pass that share, which bounds the result.
-    Nulls are never hot (callers keep null keys out of joins).
+    ``key`` may be an expression over ``df``; it is evaluated on the sampled
+    rows only. The threshold comes from the row count (read from file
+    metadata for a table scan), so one small aggregation over the sample
+    finds the keys. At most ``max_keys`` keys can pass that share, which
+    bounds the result. Nulls are never hot.
     """
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-    # Top keys by sampled count (a bounded top-k), then the sample size.
-    top = counts.orderBy(F.desc("c"), key).limit(max_keys).collect()
-    if not top:
-        return []
-    rest = counts.where(~F.col(key).isin([r[0] for r in top])).agg(F.sum("c")).first()[0]
-    total = sum(r["c"] for r in top) + (rest or 0)
-    return [r[0] for r in top if r["c"] * max_keys > total]
+    key = F.col(key) if isinstance(key, str) else key
+    threshold = df.count() * fraction / max_keys
+    sample = df.sample(fraction=fraction, seed=seed).select(key.alias("_k")).where(
+        F.col("_k").isNotNull())
+    hot = (sample.groupBy("_k").agg(F.count(F.lit(1)).alias("c"))
+           .where(F.col("c") > F.lit(threshold)).orderBy(F.desc("c")).limit(max_keys))
+    return [r[0] for r in hot.collect()]
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str,

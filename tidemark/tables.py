@@ -122,6 +122,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, in a columnar form that later scans
+    prune and filter. Row order across files is not kept; use
+    :func:`checkpointed` where partition order matters.
+    """
+    path = new_run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
     """:func:`shared_dir`, setting ``fallback`` only when the session has none."""
     if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
