@@ -22,6 +22,12 @@ def duck(data_dir):
     (reference_sql.CLEAN_CLIENTS, jobs.clean_clients),
     (reference_sql.CLIENTS_CLEANING_STATS, jobs.clients_cleaning_stats),
     (reference_sql.REPEATED_PURCHASE_IDS, jobs.repeated_purchase_ids),
+    (reference_sql.CLEAN_PURCHASES, jobs.clean_purchases),
+    (reference_sql.PURCHASES_CLEANING_STATS, jobs.purchases_cleaning_stats),
+    (reference_sql.AMOUNT_FENCE, jobs.amount_fence),
+    (reference_sql.CLIENT_SUMMARY, jobs.client_summary),
+    (reference_sql.PRODUCT_STATS, jobs.product_stats),
+    (reference_sql.MONTHLY_SALES, jobs.monthly_sales),
 ])
 def test_matches_reference_sql(spark, duck, sql, job):
     con, root = duck

@@ -116,3 +116,121 @@ REFRESH_INFO = """
 SELECT last_refresh, total_refresh_time_seconds, total_records_loaded, collections_refreshed, details
 FROM refresh_meta WHERE _id = 'refresh_info'
 """
+
+
+def _amount(c: str) -> str:
+    t = _trim(_nul(c))
+    return (f"(CASE WHEN regexp_full_match({t}, "
+            f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END)")
+
+
+def _money_sum(c: str) -> str:
+    return f"sum(CAST({c} AS DECIMAL(38,6)))"
+
+
+def _half_up_mean(c: str) -> str:
+    # Exact half-up mean at 2 decimals from unscaled integers (amounts are positive here).
+    s = f"CAST({_money_sum(c)} * 1000000 AS HUGEINT)"
+    return f"CAST((2 * {s} + count(*) * 10000) // (2 * count(*) * 10000) AS DOUBLE) / 100"
+
+
+def _round_sum(c: str) -> str:
+    return f"CAST(round({_money_sum(c)}, 2) AS DOUBLE)"
+
+
+# Purchase lines tagged through rule 7 (needs the client CTEs above).
+_PURCHASE_TAGGED = f"""{_CLIENT_TAGGED},
+plines AS (
+  SELECT src_file, src_line, landed_at,
+         {_id('purchase_id')} AS purchase_id, {_id('client_id')} AS client_id,
+         {_nul('date_purchase')} IS NOT NULL AS has_date, {_nul('amount')} IS NOT NULL AS has_amount,
+         {_ts('date_purchase')} AS date_purchase, {_amount('amount')} AS amount,
+         {_trim(f"coalesce({_nul('product')}, 'Unknown Product')")} AS product
+  FROM purchase_records
+),
+ptag AS (
+  SELECT *, CASE
+    WHEN purchase_id IS NULL OR client_id IS NULL OR NOT has_amount OR NOT has_date THEN 'null_critical'
+    WHEN date_purchase IS NULL THEN 'invalid_date'
+    WHEN date_purchase > TIMESTAMP '2025-01-01 00:00:00' THEN 'future_date'
+    WHEN amount IS NULL OR isnan(amount) OR amount <= 0 THEN 'invalid_amount'
+    WHEN client_id NOT IN (SELECT client_id FROM by_email) THEN 'invalid_client'
+  END AS reason
+  FROM plines
+),
+fence AS (
+  SELECT count(*) AS n, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3
+  FROM ptag WHERE reason IS NULL
+),
+ptag6 AS (
+  SELECT p.* REPLACE (CASE WHEN p.reason IS NULL AND (p.amount < f.q1 - 3 * (f.q3 - f.q1)
+                            OR p.amount > f.q3 + 3 * (f.q3 - f.q1)) THEN 'outlier'
+                           ELSE p.reason END AS reason)
+  FROM ptag p, fence f
+),
+pwin AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY landed_at, src_file, src_line) AS rn
+    FROM ptag6 WHERE reason IS NULL) WHERE rn = 1
+)"""
+
+CLEAN_PURCHASES = f"""
+WITH {_PURCHASE_TAGGED}
+SELECT purchase_id, client_id, date_purchase, amount, product FROM pwin
+"""
+
+PURCHASES_CLEANING_STATS = f"""
+WITH {_PURCHASE_TAGGED},
+c AS (
+  SELECT count(*) AS initial_rows,
+         count(*) FILTER (WHERE reason = 'null_critical') AS removed_null_critical,
+         count(*) FILTER (WHERE reason = 'invalid_date') AS removed_invalid_dates,
+         count(*) FILTER (WHERE reason = 'future_date') AS removed_future_dates,
+         count(*) FILTER (WHERE reason = 'invalid_amount') AS removed_invalid_amounts,
+         count(*) FILTER (WHERE reason = 'invalid_client') AS removed_invalid_clients,
+         count(*) FILTER (WHERE reason = 'outlier') AS removed_outliers,
+         count(*) FILTER (WHERE reason IS NULL) AS passing,
+         (SELECT count(*) FROM pwin) AS final_rows
+  FROM ptag6
+)
+SELECT initial_rows, removed_null_critical, removed_invalid_dates, removed_future_dates,
+       removed_invalid_amounts, removed_invalid_clients, removed_outliers,
+       passing - final_rows AS removed_duplicates, final_rows,
+       CASE WHEN initial_rows = 0 THEN 0.0
+            ELSE (initial_rows - final_rows) * 100.0 / initial_rows END AS data_loss_percentage
+FROM c
+"""
+
+AMOUNT_FENCE = f"""
+WITH {_PURCHASE_TAGGED}
+SELECT n, q1, q3, q3 - q1 AS iqr, q1 - 3 * (q3 - q1) AS lower, q3 + 3 * (q3 - q1) AS upper
+FROM fence
+"""
+
+CLIENT_SUMMARY = f"""
+WITH {_PURCHASE_TAGGED},
+s AS (
+  SELECT client_id, {_round_sum('amount')} AS total_achats, {_half_up_mean('amount')} AS panier_moyen,
+         count(*) AS nb_achats, min(date_purchase) AS premier_achat, max(date_purchase) AS dernier_achat
+  FROM pwin GROUP BY client_id
+)
+SELECT c.client_id, c.name, c.email, c.date_inscription, c.country,
+       coalesce(s.total_achats, 0.0) AS total_achats, coalesce(s.panier_moyen, 0.0) AS panier_moyen,
+       coalesce(s.nb_achats, 0) AS nb_achats, s.premier_achat, s.dernier_achat
+FROM by_email c LEFT JOIN s USING (client_id)
+"""
+
+PRODUCT_STATS = f"""
+WITH {_PURCHASE_TAGGED}
+SELECT product, {_round_sum('amount')} AS chiffre_affaires, {_half_up_mean('amount')} AS prix_moyen,
+       count(*) AS nb_ventes
+FROM pwin GROUP BY product
+"""
+
+MONTHLY_SALES = f"""
+WITH {_PURCHASE_TAGGED}
+SELECT strftime(date_purchase, '%Y-%m') AS mois, {_round_sum('amount')} AS chiffre_affaires,
+       {_half_up_mean('amount')} AS panier_moyen, count(*) AS nb_achats
+FROM pwin GROUP BY 1
+"""
