@@ -48,7 +48,8 @@ def _summary(spark, n=60):
     return rows, spark.createDataFrame(rows, schema)
 
 
-def test_answer_client_pages_brute_force(spark):
+@pytest.mark.parametrize("block_size", [1024, 4])
+def test_answer_client_pages_brute_force(spark, block_size):
     rows, summary = _summary(spark)
     # Made-up request log: filters with and without country and threshold.
     calls = [(1, "A", None, 5, 0), (2, None, 100.0, 10, 3), (3, "", 0.0, 100, 0),
@@ -60,7 +61,7 @@ def test_answer_client_pages_brute_force(spark):
         "call_id long, called_at timestamp_ntz, endpoint string, client_id string, "
         "product_name string, month string, country string, min_total double, page_limit int, "
         "page_skip int, top_n int")
-    got = sorted(tuple(r) for r in api.answer_client_pages(log, summary).collect())
+    got = sorted(tuple(r) for r in api.answer_client_pages(log, summary, block_size).collect())
     want = []
     for c, ctry, m, lim, skip in dict.fromkeys(calls):
         match = [r[0] for r in sorted(rows) if (not ctry or r[4] == ctry) and (m is None or r[5] >= m)]
