@@ -23,10 +23,14 @@ NULL_TOKENS = (
 # E-mail addresses kept by client cleaning (matched after trim + lower-case).
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
 
-# Leading and trailing Unicode white space (tabs, no-break spaces, ...).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
-# A whole number written in decimal, optionally with a fraction (12.0).
-_DECIMAL_ID = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Unicode white space (the White_Space property): tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad through hair
+# space, line separator, paragraph separator, narrow no-break space, medium mathematical
+# space, ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+# A whole number written in decimal: digits, optionally a point and zeros (12, 12., 12.00).
+_WHOLE_NUMBER = r"^[+-]?([0-9]+\.?0*|\.0+)$"
 # A decimal number with optional sign, fraction and exponent.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # YYYY-MM-DD, optionally followed by a space or T and HH:MM:SS[.fraction].
@@ -47,7 +51,7 @@ def null_if_token(c, tokens=NULL_TOKENS) -> Column:
 
 def strip_text(c) -> Column:
     """Remove leading and trailing Unicode white space; case is kept."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c, tokens=NULL_TOKENS) -> Column:
@@ -66,10 +70,15 @@ def is_valid_email(c) -> Column:
 
 
 def id_from_text(t) -> Column:
-    """Trimmed text to bigint when it is a whole decimal number (``12.0`` is 12)."""
+    """Trimmed text to bigint when it is a whole decimal number (``12.0`` is 12).
+
+    The integer part is cast directly (no decimal arithmetic); values beyond
+    64 bits are null.
+    """
     t = _col(t)
-    dec = F.when(t.rlike(_DECIMAL_ID), t.try_cast("decimal(38,6)"))
-    return F.when(dec == F.floor(dec), dec).try_cast("bigint")
+    whole = F.substring_index(t, ".", 1)
+    digits = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    return F.when(t.rlike(_WHOLE_NUMBER), digits.try_cast("bigint"))
 
 
 def timestamp_from_text(t) -> Column:

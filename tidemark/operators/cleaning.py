@@ -85,7 +85,9 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash of the row id: a retried task sends every row to the same
+        # partition again, without the sort a round-robin split needs.
+        return df.repartition(cores, ROW_ID)
     return df
 
 
