@@ -94,7 +94,8 @@ def spend_histogram(summary: DataFrame, bins: int = 30) -> DataFrame:
     maximum are two numbers fetched first.
     """
     cents = F.round(F.col("total_achats") * 100).cast("long")
-    lo_hi = summary.agg(F.min(cents).alias("lo"), F.max(cents).alias("hi")).first()
+    lo_hi = summary.agg(F.min(cents).alias("lo"), F.max(cents).alias("hi"),
+                        F.min("total_achats").alias("m"), F.max("total_achats").alias("M")).first()
     lo, hi = lo_hi["lo"], lo_hi["hi"]
     if lo is None:
         return summary.sparkSession.createDataFrame(
@@ -106,7 +107,8 @@ def spend_histogram(summary: DataFrame, bins: int = 30) -> DataFrame:
         a = (cents - F.lit(lo)) * F.lit(bins)
         band = F.least(((a - F.pmod(a, F.lit(span))) / F.lit(span)).cast("long") + 1, F.lit(bins))
     counts = summary.groupBy(band.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("clients"))
-    m, w = lo / 100.0, (hi - lo) / 100.0 / bins
+    m = lo_hi["m"]
+    w = (lo_hi["M"] - m) / bins
     return counts.select(
         "bin",
         (F.lit(m) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),

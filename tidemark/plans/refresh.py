@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from decimal import ROUND_HALF_UP, Decimal
 import os
 import time
 import uuid
@@ -164,7 +165,8 @@ def build_gold(spark: SparkSession, silver_clients: str, silver_purchases: str,
                         F.sum(F.col(money).cast("decimal(38,6)")).alias("m"),
                         F.sum(count).alias("c")).first()
         rows.append({"table_name": name, "row_count": int(r["n"]),
-                     "revenue": float(round(r["m"], 2)) if r["m"] is not None else 0.0,
+                     "revenue": (float(r["m"].quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+                                 if r["m"] is not None else 0.0),
                      "purchases": int(r["c"] or 0)})
     return rows, outputs
 
