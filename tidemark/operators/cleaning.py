@@ -87,7 +87,9 @@ def spread_scan(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         # Hash of the row id: a retried task sends every row to the same
         # partition again, without the sort a round-robin split needs.
-        return df.repartition(cores, ROW_ID)
+        if ROW_ID in df.columns:
+            return df.repartition(cores, ROW_ID)
+        return df.repartition(cores)
     return df
 
 
