@@ -54,6 +54,9 @@ from tidemark.operators.skew import SALT, find_hot_keys
 from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, staged
 
 ROW_ID = "_row"
+# Landing batch of a row: (BATCH, ROW_ID) identifies a landed row across batches.
+BATCH = "_batch"
+ROW_KEY = (BATCH, ROW_ID)
 KEPT = "kept"
 
 CLIENT_REASONS = ("null_critical", "invalid_date", "future_date", "invalid_email", "duplicate")
@@ -96,7 +99,7 @@ def spread_scan(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- typing
 
 
-def _purchase_texts(records: DataFrame, row_id: bool) -> DataFrame:
+def _purchase_texts(records: DataFrame, row_id: bool, batch: int = 0) -> DataFrame:
     """Stage 1 and 2: null tokens to null, then trimmed text per field.
 
     Parsing happens in a later projection over these columns, so each regular
@@ -104,7 +107,8 @@ def _purchase_texts(records: DataFrame, row_id: bool) -> DataFrame:
     """
     raw = records.select(
         *_arrival_cols(),
-        *([F.monotonically_increasing_id().alias(ROW_ID)] if row_id else []),
+        *([F.lit(batch).cast("long").alias(BATCH), F.monotonically_increasing_id().alias(ROW_ID)]
+          if row_id else []),
         F.col("purchase_id").alias("purchase_id_text"),
         *[null_if_token(c).alias(f"_{c}") for c in PURCHASE_COLUMNS])
     raw = spread_scan(raw)
@@ -128,10 +132,10 @@ def typed_purchase_lines(records: DataFrame) -> DataFrame:
         F.col("_t_product").alias("product"))
 
 
-def _purchase_lines(records: DataFrame) -> DataFrame:
-    t = _purchase_texts(records, row_id=True)
+def _purchase_lines(records: DataFrame, batch: int = 0) -> DataFrame:
+    t = _purchase_texts(records, row_id=True, batch=batch)
     return t.select(
-        *ARRIVAL, ROW_ID, "purchase_id_text",
+        *ARRIVAL, *ROW_KEY, "purchase_id_text",
         id_from_text("_t_purchase_id").alias("purchase_id"),
         id_from_text("_t_client_id").alias("client_id"),
         timestamp_from_text("_t_date_purchase").alias("date_purchase"),
@@ -144,13 +148,13 @@ def _purchase_lines(records: DataFrame) -> DataFrame:
 def _client_lines(records: DataFrame) -> DataFrame:
     raw = records.select(
         *_arrival_cols(),
-        F.monotonically_increasing_id().alias(ROW_ID),
+        F.lit(0).cast("long").alias(BATCH), F.monotonically_increasing_id().alias(ROW_ID),
         F.col("client_id").alias("client_id_text"),
         *[null_if_token(c).alias(f"_{c}") for c in CLIENT_COLUMNS])
     t = spread_scan(raw).select("*", strip_text("_client_id").alias("_t_client_id"),
                    strip_text("_date_inscription").alias("_t_date"))
     return t.select(
-        *ARRIVAL, ROW_ID, "client_id_text",
+        *ARRIVAL, *ROW_KEY, "client_id_text",
         id_from_text("_t_client_id").alias("client_id"),
         strip_text(F.coalesce("_name", F.lit("Unknown"))).alias("name"),
         F.col("_email").isNotNull().alias("_has_email"),
@@ -169,15 +173,15 @@ def _landed_client_id() -> Column:
 
 def _first_arrival(df: DataFrame, key: str, carry: tuple[str, ...]) -> DataFrame:
     """The earliest-arriving row per ``key`` (an aggregation, skew-safe)."""
-    w = F.min(F.struct(*[F.col(c) for c in (*ARRIVAL, ROW_ID, *carry)])).alias("w")
+    w = F.min(F.struct(*[F.col(c) for c in (*ARRIVAL, *ROW_KEY, *carry)])).alias("w")
     return df.groupBy(key).agg(w).select(key, *[F.col(f"w.{c}").alias(c)
-                                                for c in (*ARRIVAL, ROW_ID, *carry)])
+                                                for c in (*ARRIVAL, *ROW_KEY, *carry)])
 
 
 def _mark_kept(passing: DataFrame, winners: DataFrame) -> DataFrame:
     """Tag rows of ``passing`` that are not a winner as ``duplicate``."""
-    ids = winners.select(ROW_ID, F.lit(True).alias("_won"))
-    return (passing.join(ids, ROW_ID, "left")
+    ids = winners.select(*ROW_KEY, F.lit(True).alias("_won"))
+    return (passing.join(ids, list(ROW_KEY), "left")
             .withColumn("reason", F.when(F.col("_won").isNull(), F.lit("duplicate")))
             .drop("_won"))
 
@@ -262,14 +266,59 @@ class ClientCleaning:
 # ---------------------------------------------------------------- purchases
 
 
+def tag_through_client_check(records: DataFrame, clean_clients: DataFrame,
+                             as_of: _dt.datetime = DEFAULT_AS_OF, salts: int = 16,
+                             batch: int = 0) -> DataFrame:
+    """Landed purchase lines tagged with the first failed rule among rules 1-5.
+
+    Rules 1 to 5 depend only on the row and the clean clients, so rows can be
+    tagged once, batch by batch (``batch`` numbers the landing batch). The
+    result is staged as Parquet in the shared folder.
+    """
+    as_of_lit = ntz_literal(as_of)
+    lines = _purchase_lines(records, batch)
+    reason = (F.when(F.col("purchase_id").isNull() | F.col("client_id").isNull()
+                     | ~F.col("_has_amount") | ~F.col("_has_date"), "null_critical")
+              .when(F.col("date_purchase").isNull(), "invalid_date")
+              .when(F.col("date_purchase") > as_of_lit, "future_date")
+              .when(F.col("amount").isNull() | F.isnan("amount") | (F.col("amount") <= 0),
+                    "invalid_amount"))
+    pre = lines.withColumn("reason", reason)
+
+    # Rule 5 in one pass over all rows: rows that already failed get a null
+    # key (they can never match) and a spread of negative salts, so they
+    # neither pile up in one task nor need a second scan.
+    known = clean_clients.select("client_id").withColumn("_known", F.lit(True))
+    hot = find_hot_keys(records, _landed_client_id()) if salts > 1 else []
+    passing = F.col("reason").isNull()
+    keyed = pre.withColumn("_key", F.when(passing, F.col("client_id")))
+    salt = F.when(~passing, -1 - F.pmod(F.col(ROW_ID), F.lit(64)))
+    if hot:
+        salt = salt.when(F.col("client_id").isin(hot), F.pmod(F.xxhash64(ROW_ID), F.lit(salts)))
+    keyed = keyed.withColumn(SALT, salt.otherwise(F.lit(0)).cast("int"))
+    copies = (F.when(F.col("client_id").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
+              .otherwise(F.array(F.lit(0)))) if hot else F.array(F.lit(0))
+    known = known.select(F.col("client_id").alias("_key"), "_known", F.explode(copies).alias(SALT))
+    joined = keyed.join(known, ["_key", SALT], "left")
+    joined = joined.withColumn("reason", F.when(
+        passing & F.col("_known").isNull(), F.lit("invalid_client")).otherwise(F.col("reason")))
+    # The fence needs a full pass before any row can be judged: keep the
+    # tagged rows in the shared folder instead of re-parsing.
+    return staged(joined.drop("_key", SALT, "_known"))
+
+
 @dataclass
 class PurchaseCleaning:
     """Cleaning of landed purchase lines against the clean clients.
 
     Building it runs three jobs: a one-column sample that finds hot client
-    ids (for the salted foreign-key join), a checkpoint of the rows tagged
+    ids (for the salted foreign-key join), a Parquet stage of the rows tagged
     through the client check, and the outlier fence, a single row that the
     rest of the plan uses as literals. Everything after that stays lazy.
+
+    ``tagged`` may hold rows already tagged by :func:`tag_through_client_check`
+    (for instance accumulated batch by batch); then only the fence and the
+    first-arrival rule run.
     """
 
     records: DataFrame
@@ -277,43 +326,17 @@ class PurchaseCleaning:
     as_of: _dt.datetime = DEFAULT_AS_OF
     fence_method: str = "exact"
     salts: int = 16
+    tagged: DataFrame | None = None
     fence: dict = field(init=False)
     tagged_rows: DataFrame = field(init=False)
     clean: DataFrame = field(init=False)
 
     def __post_init__(self):
-        as_of = ntz_literal(self.as_of)
-        lines = _purchase_lines(self.records)
-        reason = (F.when(F.col("purchase_id").isNull() | F.col("client_id").isNull()
-                         | ~F.col("_has_amount") | ~F.col("_has_date"), "null_critical")
-                  .when(F.col("date_purchase").isNull(), "invalid_date")
-                  .when(F.col("date_purchase") > as_of, "future_date")
-                  .when(F.col("amount").isNull() | F.isnan("amount") | (F.col("amount") <= 0),
-                        "invalid_amount"))
-        pre = lines.withColumn("reason", reason)
-
-        # Rule 5 in one pass over all rows: rows that already failed get a
-        # null key (they can never match) and a spread of negative salts, so
-        # they neither pile up in one task nor need a second scan.
-        known = self.clean_clients.select("client_id").withColumn("_known", F.lit(True))
-        hot = (find_hot_keys(self.records, _landed_client_id()) if self.salts > 1 else [])
-        passing = F.col("reason").isNull()
-        keyed = pre.withColumn("_key", F.when(passing, F.col("client_id")))
-        salt = F.when(~passing, -1 - F.pmod(F.col(ROW_ID), F.lit(64)))
-        if hot:
-            salt = salt.when(F.col("client_id").isin(hot),
-                             F.pmod(F.xxhash64(ROW_ID), F.lit(self.salts)))
-        keyed = keyed.withColumn(SALT, salt.otherwise(F.lit(0)).cast("int"))
-        copies = (F.when(F.col("client_id").isin(hot), F.sequence(F.lit(0), F.lit(self.salts - 1)))
-                  .otherwise(F.array(F.lit(0)))) if hot else F.array(F.lit(0))
-        known = known.select(F.col("client_id").alias("_key"), "_known",
-                             F.explode(copies).alias(SALT))
-        joined = keyed.join(known, ["_key", SALT], "left")
-        joined = joined.withColumn("reason", F.when(
-            passing & F.col("_known").isNull(), F.lit("invalid_client")).otherwise(F.col("reason")))
-        # The fence needs a full pass before any row can be judged: keep the
-        # tagged rows in the shared checkpoint folder instead of re-parsing.
-        self.after_client_check = staged(joined.drop("_key", SALT, "_known"))
+        if self.tagged is not None:
+            self.after_client_check = self.tagged
+        else:
+            self.after_client_check = tag_through_client_check(
+                self.records, self.clean_clients, self.as_of, self.salts)
 
         reaching_fence = self.after_client_check.where(F.col("reason").isNull())
         self.fence_input = reaching_fence

@@ -5,16 +5,20 @@ columns) are read as a file stream. Each micro-batch:
 
 1. appends its rows to the landing table under ``batch_id=<id>``, replacing
    that folder if the batch is replayed, so a batch is landed exactly once;
-2. rebuilds silver purchases, monthly sales, the client summary and the
-   cleaning counters from everything landed so far, into folders of that
-   batch (``<table>/batch_id=<id>``);
-3. appends a commit record naming the batch; readers use the latest
+2. tags its rows with cleaning rules 1 to 5 (row-local once the clean
+   clients are fixed) and appends them to the tagged table the same way, so
+   each line is parsed and checked against the clients only once;
+3. applies the two global rules over all tagged rows (the outlier fence and
+   the first arrival per purchase id) and writes silver purchases, monthly
+   sales, the client summary and the cleaning counters into folders of
+   that batch (``<table>/batch_id=<id>``);
+4. appends a commit record naming the batch; readers use the latest
    committed batch, so a half-written batch is never read.
 
-Step 2 recomputes from all landed rows because the outlier fence and the
-first-arrival rule are global: a late line can move the fence or replace
-an earlier winner. Progress (which files were processed) lives in the
-stream's checkpoint, so a stopped stream restarts where it left off.
+Step 3 covers all rows because a late line can move the fence or replace an
+earlier winner; it reads the compact tagged table, not the landed text.
+Progress (which files were processed) lives in the stream's checkpoint, so a
+stopped stream restarts where it left off.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import marts
-from tidemark.operators.cleaning import PurchaseCleaning
+from tidemark.operators.cleaning import PurchaseCleaning, tag_through_client_check
 from tidemark.tables import DEFAULT_AS_OF, PURCHASE_FIELDS
 
 LANDED_PURCHASE_SCHEMA = T.StructType(
@@ -62,8 +66,12 @@ def _process_batch(work: str, clean_clients: DataFrame, as_of: _dt.datetime):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(_p(work, "landing", f"batch_id={batch_id}"))
-        rows = landed(spark, work)
-        cleaning = PurchaseCleaning(rows, clean_clients, as_of)
+        this = spark.read.schema(LANDED_PURCHASE_SCHEMA).parquet(
+            _p(work, "landing", f"batch_id={batch_id}"))
+        tag_through_client_check(this, clean_clients, as_of, batch=batch_id) \
+            .write.mode("overwrite").parquet(_p(work, "tagged", f"batch_id={batch_id}"))
+        tagged = spark.read.parquet(_p(work, "tagged")).drop("batch_id")
+        cleaning = PurchaseCleaning(None, None, as_of, tagged=tagged)
         silver = cleaning.clean
         tables = {
             "silver_purchases": silver,
