@@ -28,6 +28,12 @@ def duck(data_dir):
     (reference_sql.CLIENT_SUMMARY, jobs.client_summary),
     (reference_sql.PRODUCT_STATS, jobs.product_stats),
     (reference_sql.MONTHLY_SALES, jobs.monthly_sales),
+    (reference_sql.COUNTRY_STATS, jobs.country_stats),
+    (reference_sql.COUNTRY_REVENUE, jobs.country_revenue),
+    (reference_sql.SALES_SUMMARY, jobs.sales_summary),
+    (reference_sql.PRODUCT_KPIS, jobs.product_kpis),
+    (reference_sql.MONTHLY_TREND, jobs.monthly_trend),
+    (reference_sql.ORPHAN_CLIENT_IDS, jobs.orphan_client_ids),
 ])
 def test_matches_reference_sql(spark, duck, sql, job):
     con, root = duck

@@ -234,3 +234,74 @@ SELECT strftime(date_purchase, '%Y-%m') AS mois, {_round_sum('amount')} AS chiff
        {_half_up_mean('amount')} AS panier_moyen, count(*) AS nb_achats
 FROM pwin GROUP BY 1
 """
+
+
+def _half_up_mean_of(col: str) -> str:
+    # Exact half-up mean at 2 decimals of a column of 2-decimal values (non-negative).
+    s = f"CAST(sum(CAST({col} AS DECIMAL(38,2))) * 100 AS HUGEINT)"
+    return f"CAST((2 * {s} + count(*)) // (2 * count(*)) AS DOUBLE) / 100"
+
+
+_SUMMARY = f"""{_PURCHASE_TAGGED},
+s AS (
+  SELECT client_id, {_round_sum('amount')} AS total_achats, {_half_up_mean('amount')} AS panier_moyen,
+         count(*) AS nb_achats
+  FROM pwin GROUP BY client_id
+),
+summary AS (
+  SELECT c.client_id, c.country, coalesce(s.total_achats, 0.0) AS total_achats,
+         coalesce(s.panier_moyen, 0.0) AS panier_moyen, coalesce(s.nb_achats, 0) AS nb_achats
+  FROM by_email c LEFT JOIN s USING (client_id)
+),
+months AS (
+  SELECT strftime(date_purchase, '%Y-%m') AS mois, {_round_sum('amount')} AS chiffre_affaires,
+         {_half_up_mean('amount')} AS panier_moyen, count(*) AS nb_achats
+  FROM pwin GROUP BY 1
+),
+products AS (
+  SELECT product, {_round_sum('amount')} AS chiffre_affaires, count(*) AS nb_ventes
+  FROM pwin GROUP BY product
+)"""
+
+COUNTRY_STATS = f"""
+WITH {_SUMMARY}
+SELECT country, count(*) AS total_clients, {_round_sum('total_achats')} AS total_ca,
+       {_half_up_mean_of('total_achats')} AS ca_moyen, {_half_up_mean_of('panier_moyen')} AS panier_moyen
+FROM summary GROUP BY country
+"""
+
+COUNTRY_REVENUE = f"""
+WITH {_SUMMARY}
+SELECT country, {_round_sum('total_achats')} AS total_ca, count(*) AS nb_clients
+FROM summary GROUP BY country
+"""
+
+SALES_SUMMARY = f"""
+WITH {_SUMMARY}
+SELECT coalesce({_round_sum('chiffre_affaires')}, 0.0) AS total_ca,
+       coalesce(sum(nb_achats), 0)::BIGINT AS total_achats,
+       coalesce({_half_up_mean_of('panier_moyen')}, 0.0) AS panier_moyen_global,
+       count(*) AS nb_mois
+FROM months
+"""
+
+PRODUCT_KPIS = f"""
+WITH {_SUMMARY}
+SELECT count(*) AS nb_products, coalesce({_round_sum('chiffre_affaires')}, 0.0) AS total_revenue,
+       coalesce(sum(nb_ventes), 0)::BIGINT AS total_sales
+FROM products
+"""
+
+MONTHLY_TREND = f"""
+WITH {_SUMMARY}
+SELECT CAST(row_number() OVER (ORDER BY mois) AS INTEGER) AS position, mois, chiffre_affaires,
+       panier_moyen, nb_achats
+FROM months
+"""
+
+ORPHAN_CLIENT_IDS = f"""
+WITH {_PURCHASE_TAGGED}
+SELECT client_id, count(*) AS lines, {_round_sum('amount')} AS amount_total,
+       min(landed_at) AS first_landed_at
+FROM ptag WHERE reason = 'invalid_client' GROUP BY client_id
+"""
