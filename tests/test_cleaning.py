@@ -60,3 +60,33 @@ def test_gold_and_reports(hand_records):
     recon = {r.source: r.agrees for r in marts.reconcile_gold(
         pc.clean, summary, marts.product_stats(pc.clean), marts.monthly_sales(pc.clean)).collect()}
     assert all(recon.values()) and len(recon) == 4
+
+
+def test_empty_input(spark):
+    from conftest import CLIENT_SCHEMA, PURCHASE_SCHEMA
+    clients = spark.createDataFrame([], CLIENT_SCHEMA)
+    purchases = spark.createDataFrame([], PURCHASE_SCHEMA)
+    cc = ClientCleaning(clients)
+    pc = PurchaseCleaning(purchases, cc.clean)
+    assert cc.clean.count() == 0 and pc.clean.count() == 0
+    s = pc.stats().first()
+    assert s.initial_rows == 0 and s.final_rows == 0 and s.data_loss_percentage == 0.0
+    assert pc.fence["n"] == 0 and pc.fence["q1"] is None
+    summary = marts.client_summary(cc.clean, pc.clean)
+    assert tuple(reports.sales_summary(marts.monthly_sales(pc.clean)).first()) == (0.0, 0, 0.0, 0)
+    assert tuple(reports.product_kpis(marts.product_stats(pc.clean)).first()) == (0, 0.0, 0)
+    kpis = reports.client_kpis(summary).first()
+    assert kpis.total_clients == 0 and kpis.avg_spent is None
+    assert reports.spend_histogram(summary).count() == 0
+
+
+def test_all_rows_rejected(spark, hand_records):
+    clients, purchases = hand_records
+    cc = ClientCleaning(clients)
+    # Made-up purchases that all point at an unknown client.
+    from pyspark.sql import functions as F
+    only_orphans = purchases.withColumn("client_id", F.lit("999"))
+    pc = PurchaseCleaning(only_orphans, cc.clean)
+    s = pc.stats().first()
+    assert s.final_rows == 0 and s.data_loss_percentage == 100.0
+    assert sum(v for k, v in s.asDict().items() if k.startswith("removed_")) == s.initial_rows
