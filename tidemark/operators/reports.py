@@ -248,3 +248,9 @@ def sales_by_month(monthly: DataFrame, month: str) -> DataFrame:
     """The month whose ``YYYY-MM`` text equals ``month`` exactly, or no row."""
     return monthly.where(F.col("mois") == F.lit(month)) \
         .select("mois", "chiffre_affaires", "panier_moyen", "nb_achats")
+
+
+def project_report(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Select and relabel report columns by name (``{column: label}``), skipping absent ones."""
+    present = [F.col(c).alias(label) for c, label in columns.items() if c in df.columns]
+    return df.select(*present)
