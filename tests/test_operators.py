@@ -84,3 +84,23 @@ def test_page_clients_and_histogram(spark):
     hist = reports.spend_histogram(summary).collect()
     assert sum(r.clients for r in hist) == len(rows)
     assert max(r.bin for r in hist) == 30
+
+
+def test_client_lookups_with_a_hot_key(spark):
+    # Made-up call log: client 7 is asked for by most calls, plus texts that are not ids.
+    texts = ["7" if i % 4 else str(i % 50) for i in range(4000)] + ["abc", " 7", "+7", "007", None]
+    calls = spark.createDataFrame(
+        [(i, "/clients/{client_id}", t) for i, t in enumerate(texts)] + [(0, "/clients/{client_id}", "7")],
+        "call_id long, endpoint string, client_id string").dropDuplicates(["call_id"])
+    summary = spark.createDataFrame([(i, f"n{i}", "X", float(i), i) for i in range(1, 40)],
+                                    "client_id long, name string, country string, "
+                                    "total_achats double, nb_achats long")
+    got = {r.call_id: (r.found, r.client_id) for r in api.answer_client_lookups(calls, summary).collect()}
+    want = {}
+    for r in calls.collect():
+        t = r.client_id
+        ok = t is not None and t.lstrip("+-").isdigit() and t[:1] not in (" ",)
+        cid = int(t) if ok else None
+        hit = cid is not None and 1 <= cid < 40
+        want[r.call_id] = (hit, cid if hit else None)
+    assert got == want
