@@ -101,3 +101,35 @@ def test_refresh_resumes_to_the_same_result(spark):
     assert sorted(gold.collect()) == sorted(marts.product_stats(clean.clean).collect())
     meta_out = spark.read.parquet(done["publish"]["outputs"]["metadata"])
     assert meta_out.where(F.col("_id") == "refresh_info").count() == 1
+
+
+def test_refresh_failing_inside_publish_then_rerun(spark, monkeypatch):
+    import pytest
+
+    from tidemark.plans import refresh
+    d = tempfile.mkdtemp()
+    cdir = _write(os.path.join(d, "c"), "c1.csv", CLIENT_CSV, 1_700_000_000)
+    pdir = _write(os.path.join(d, "p"), "p1.csv", PURCHASE_CSV, 1_700_000_100)
+    meta = spark.createDataFrame([], REFRESH_META_SCHEMA)
+    out = os.path.join(d, "run")
+    real = refresh.publish_documents
+    calls = []
+
+    def failing(df, path, key):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("made-up storage failure for the test")
+        return real(df, path, key)
+
+    monkeypatch.setattr(refresh, "publish_documents", failing)
+    with pytest.raises(refresh.StageFailed):
+        refresh_all(spark, cdir, pdir, meta, out)
+    assert set(completed_stages(spark, out)) == {"land", "silver", "gold"}
+    assert not os.path.exists(os.path.join(out, "metadata"))
+    monkeypatch.setattr(refresh, "publish_documents", real)
+    loads = refresh_all(spark, cdir, pdir, meta, out).collect()
+    assert [r.collection for r in sorted(loads)] == ["clients", "products", "monthly_sales"]
+    done = completed_stages(spark, out)
+    published = done["publish"]["outputs"]
+    assert spark.read.text(published["collections/clients"]).count() == 2
+    assert len(os.listdir(os.path.join(out, "metadata"))) == 1
