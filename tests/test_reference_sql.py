@@ -1,6 +1,7 @@
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from tidemark import jobs
@@ -34,6 +35,11 @@ def duck(data_dir):
     (reference_sql.PRODUCT_KPIS, jobs.product_kpis),
     (reference_sql.MONTHLY_TREND, jobs.monthly_trend),
     (reference_sql.ORPHAN_CLIENT_IDS, jobs.orphan_client_ids),
+    (reference_sql.TYPED_PURCHASE_LINES, jobs.typed_purchase_lines_job),
+    (reference_sql.REJECTED_PURCHASES, jobs.rejected_purchases),
+    (reference_sql.DISTINCT_COUNTRIES, jobs.distinct_countries),
+    (reference_sql.PRODUCTS_BY_REVENUE, jobs.products_by_revenue),
+    (reference_sql.TOP_COUNTRIES, jobs.top_countries),
 ])
 def test_matches_reference_sql(spark, duck, sql, job):
     con, root = duck
@@ -41,5 +47,9 @@ def test_matches_reference_sql(spark, duck, sql, job):
     got = job(spark, root).toPandas()
     cols = list(got.columns)
     def norm(df):
-        return df[cols].astype(str).sort_values(cols).reset_index(drop=True)
+        out = df[cols].copy()
+        for c in cols:
+            if pd.api.types.is_numeric_dtype(out[c]):
+                out[c] = out[c].astype("float64")
+        return out.astype(str).sort_values(cols).reset_index(drop=True)
     assert norm(want).equals(norm(got))

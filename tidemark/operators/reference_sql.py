@@ -305,3 +305,52 @@ SELECT client_id, count(*) AS lines, {_round_sum('amount')} AS amount_total,
        min(landed_at) AS first_landed_at
 FROM ptag WHERE reason = 'invalid_client' GROUP BY client_id
 """
+
+TYPED_PURCHASE_LINES = f"""
+SELECT src_file, src_line, landed_at, {_id('purchase_id')} AS purchase_id,
+       {_id('client_id')} AS client_id, {_ts('date_purchase')} AS date_purchase,
+       {_amount('amount')} AS amount, {_trim(_nul('product'))} AS product
+FROM purchase_records
+"""
+
+REJECTED_PURCHASES = f"""
+WITH {_PURCHASE_TAGGED},
+kept AS (SELECT src_file, src_line, count(*) AS n FROM pwin GROUP BY 1, 2),
+raw AS (
+  SELECT src_file, src_line, landed_at, purchase_id AS purchase_id_text FROM purchase_records
+),
+numbered AS (
+  SELECT p.src_file, p.src_line, p.reason,
+         row_number() OVER (PARTITION BY p.src_file, p.src_line ORDER BY p.reason NULLS LAST) AS copy
+  FROM ptag6 p
+)
+SELECT n.src_file, n.src_line,
+       (SELECT any_value(purchase_id_text) FROM raw r
+         WHERE r.src_file = n.src_file AND r.src_line = n.src_line) AS purchase_id,
+       coalesce(n.reason, 'duplicate') AS reason
+FROM numbered n LEFT JOIN kept k ON n.src_file = k.src_file AND n.src_line = k.src_line
+WHERE n.reason IS NOT NULL OR k.n IS NULL OR n.copy > k.n
+"""
+
+DISTINCT_COUNTRIES = f"""
+WITH {_SUMMARY}
+SELECT DISTINCT country FROM summary
+"""
+
+PRODUCTS_BY_REVENUE = f"""
+WITH {_PURCHASE_TAGGED}
+SELECT CAST(row_number() OVER (ORDER BY chiffre_affaires DESC, product) AS INTEGER) AS position,
+       product, chiffre_affaires, prix_moyen, nb_ventes
+FROM (SELECT product, {_round_sum('amount')} AS chiffre_affaires,
+             {_half_up_mean('amount')} AS prix_moyen, count(*) AS nb_ventes
+      FROM pwin GROUP BY product)
+"""
+
+TOP_COUNTRIES = f"""
+WITH {_SUMMARY}
+SELECT CAST(row_number() OVER (ORDER BY total_ca DESC, country) AS INTEGER) AS rank,
+       country, total_ca, nb_clients
+FROM (SELECT country, {_round_sum('total_achats')} AS total_ca, count(*) AS nb_clients
+      FROM summary GROUP BY country)
+QUALIFY rank <= 10
+"""
