@@ -40,6 +40,9 @@ def duck(data_dir):
     (reference_sql.DISTINCT_COUNTRIES, jobs.distinct_countries),
     (reference_sql.PRODUCTS_BY_REVENUE, jobs.products_by_revenue),
     (reference_sql.TOP_COUNTRIES, jobs.top_countries),
+    (reference_sql.REJECTED_CLIENTS, jobs.rejected_clients),
+    (reference_sql.QUALITY_GATE, jobs.quality_gate),
+    (reference_sql.CLIENT_REPORT, jobs.client_report),
 ])
 def test_matches_reference_sql(spark, duck, sql, job):
     con, root = duck

@@ -354,3 +354,52 @@ FROM (SELECT country, {_round_sum('total_achats')} AS total_ca, count(*) AS nb_c
       FROM summary GROUP BY country)
 QUALIFY rank <= 10
 """
+
+REJECTED_CLIENTS = f"""
+WITH {_CLIENT_TAGGED},
+kept AS (SELECT src_file, src_line, count(*) AS n FROM by_email GROUP BY 1, 2),
+raw AS (SELECT src_file, src_line, any_value(client_id) AS client_id_text
+        FROM client_records GROUP BY 1, 2),
+numbered AS (
+  SELECT src_file, src_line, reason,
+         row_number() OVER (PARTITION BY src_file, src_line ORDER BY reason NULLS LAST) AS copy
+  FROM tagged
+)
+SELECT n.src_file, n.src_line, r.client_id_text AS client_id, coalesce(n.reason, 'duplicate') AS reason
+FROM numbered n
+LEFT JOIN kept k ON n.src_file = k.src_file AND n.src_line = k.src_line
+LEFT JOIN raw r ON n.src_file = r.src_file AND n.src_line = r.src_line
+WHERE n.reason IS NOT NULL OR k.n IS NULL OR n.copy > k.n
+"""
+
+QUALITY_GATE = f"""
+WITH {_PURCHASE_TAGGED},
+c AS (SELECT client_id, name, email, date_inscription, country FROM by_email),
+p AS (SELECT purchase_id, client_id, date_purchase, amount, product FROM pwin)
+SELECT 'clients' AS dataset, count(*) AS total_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM c)) AS duplicates,
+       sum((client_id IS NULL)::INT + (name IS NULL)::INT + (email IS NULL)::INT
+           + (date_inscription IS NULL)::INT + (country IS NULL)::INT) AS total_nulls,
+       count(*) = (SELECT count(*) FROM (SELECT DISTINCT * FROM c)) AS passed
+FROM c
+UNION ALL
+SELECT 'purchases', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM p)),
+       sum((purchase_id IS NULL)::INT + (client_id IS NULL)::INT + (date_purchase IS NULL)::INT
+           + (amount IS NULL)::INT + (product IS NULL)::INT),
+       count(*) = (SELECT count(*) FROM (SELECT DISTINCT * FROM p))
+FROM p
+"""
+
+CLIENT_REPORT = f"""
+WITH {_PURCHASE_TAGGED},
+s AS (
+  SELECT client_id, {_round_sum('amount')} AS total_achats, {_half_up_mean('amount')} AS panier_moyen,
+         count(*) AS nb_achats
+  FROM pwin GROUP BY client_id
+)
+SELECT c.client_id, c.name, c.email, c.country,
+       format('{{:,.2f}} €', coalesce(s.total_achats, 0.0)) AS total,
+       format('{{:,.2f}} €', coalesce(s.panier_moyen, 0.0)) AS basket,
+       coalesce(s.nb_achats, 0) AS nb_achats
+FROM by_email c LEFT JOIN s USING (client_id)
+"""
