@@ -43,6 +43,9 @@ def duck(data_dir):
     (reference_sql.REJECTED_CLIENTS, jobs.rejected_clients),
     (reference_sql.QUALITY_GATE, jobs.quality_gate),
     (reference_sql.CLIENT_REPORT, jobs.client_report),
+    (reference_sql.COUNTRY_CLIENT_SHARE, jobs.country_client_share),
+    (reference_sql.PRODUCT_REVENUE_SHARE, jobs.product_revenue_share),
+    (reference_sql.SPEND_HISTOGRAM, jobs.spend_histogram),
 ])
 def test_matches_reference_sql(spark, duck, sql, job):
     con, root = duck

@@ -403,3 +403,33 @@ SELECT c.client_id, c.name, c.email, c.country,
        coalesce(s.nb_achats, 0) AS nb_achats
 FROM by_email c LEFT JOIN s USING (client_id)
 """
+
+COUNTRY_CLIENT_SHARE = f"""
+WITH {_SUMMARY}
+SELECT country, count(*) AS clients,
+       count(*)::DOUBLE / (SELECT count(*) FROM summary)::DOUBLE AS share
+FROM summary GROUP BY country
+"""
+
+PRODUCT_REVENUE_SHARE = f"""
+WITH {_SUMMARY},
+t AS (SELECT CAST(sum(CAST(chiffre_affaires AS DECIMAL(38,6))) AS DOUBLE) AS total FROM products)
+SELECT product, chiffre_affaires,
+       CASE WHEN t.total = 0 THEN NULL ELSE chiffre_affaires / t.total END AS share
+FROM products, t
+"""
+
+SPEND_HISTOGRAM = f"""
+WITH {_SUMMARY},
+c AS (SELECT total_achats AS x, CAST(round(total_achats * 100) AS BIGINT) AS xc FROM summary),
+r AS (SELECT min(x) AS m, max(x) AS mx, min(xc) AS lo, max(xc) AS hi FROM c),
+b AS (
+  SELECT CASE WHEN r.hi = r.lo THEN 1
+              ELSE least(((c.xc - r.lo) * 30) // (r.hi - r.lo) + 1, 30) END AS bin,
+         r.m, (r.mx - r.m) / 30 AS w
+  FROM c, r
+)
+SELECT CAST(bin AS INTEGER) AS bin, m + (bin - 1) * w AS lower, m + bin * w AS upper,
+       count(*) AS clients
+FROM b GROUP BY bin, m, w
+"""
