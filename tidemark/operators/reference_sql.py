@@ -378,14 +378,14 @@ c AS (SELECT client_id, name, email, date_inscription, country FROM by_email),
 p AS (SELECT purchase_id, client_id, date_purchase, amount, product FROM pwin)
 SELECT 'clients' AS dataset, count(*) AS total_rows,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM c)) AS duplicates,
-       sum((client_id IS NULL)::INT + (name IS NULL)::INT + (email IS NULL)::INT
-           + (date_inscription IS NULL)::INT + (country IS NULL)::INT) AS total_nulls,
+       coalesce(sum((client_id IS NULL)::INT + (name IS NULL)::INT + (email IS NULL)::INT
+           + (date_inscription IS NULL)::INT + (country IS NULL)::INT), 0)::BIGINT AS total_nulls,
        count(*) = (SELECT count(*) FROM (SELECT DISTINCT * FROM c)) AS passed
 FROM c
 UNION ALL
 SELECT 'purchases', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM p)),
-       sum((purchase_id IS NULL)::INT + (client_id IS NULL)::INT + (date_purchase IS NULL)::INT
-           + (amount IS NULL)::INT + (product IS NULL)::INT),
+       coalesce(sum((purchase_id IS NULL)::INT + (client_id IS NULL)::INT + (date_purchase IS NULL)::INT
+           + (amount IS NULL)::INT + (product IS NULL)::INT), 0)::BIGINT,
        count(*) = (SELECT count(*) FROM (SELECT DISTINCT * FROM p))
 FROM p
 """
