@@ -19,6 +19,17 @@ def duck(data_dir):
     return con, root
 
 
+def _plain(v):
+    """Arrays, structs and rows as plain Python lists and dicts, for comparison."""
+    if hasattr(v, "asDict"):
+        return {k: _plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _plain(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return [_plain(x) for x in v]
+    return v
+
+
 @pytest.mark.parametrize("sql, job", [
     (reference_sql.CLEAN_CLIENTS, jobs.clean_clients),
     (reference_sql.CLIENTS_CLEANING_STATS, jobs.clients_cleaning_stats),
@@ -46,6 +57,8 @@ def duck(data_dir):
     (reference_sql.COUNTRY_CLIENT_SHARE, jobs.country_client_share),
     (reference_sql.PRODUCT_REVENUE_SHARE, jobs.product_revenue_share),
     (reference_sql.SPEND_HISTOGRAM, jobs.spend_histogram),
+    (reference_sql.REFRESH_TOTALS, jobs.refresh_totals),
+    (reference_sql.REFRESH_INFO, jobs.refresh_info),
 ])
 def test_matches_reference_sql(spark, duck, sql, job):
     con, root = duck
@@ -57,5 +70,7 @@ def test_matches_reference_sql(spark, duck, sql, job):
         for c in cols:
             if pd.api.types.is_numeric_dtype(out[c]):
                 out[c] = out[c].astype("float64")
+            else:
+                out[c] = out[c].map(_plain)
         return out.astype(str).sort_values(cols).reset_index(drop=True)
     assert norm(want).equals(norm(got))

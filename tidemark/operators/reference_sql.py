@@ -433,3 +433,14 @@ SELECT CAST(bin AS INTEGER) AS bin, m + (bin - 1) * w AS lower, m + bin * w AS u
        count(*) AS clients
 FROM b GROUP BY bin, m, w
 """
+
+REFRESH_TOTALS = """
+WITH u AS (SELECT DISTINCT * FROM refresh_loads)
+SELECT run_id, max(loaded_at) AS last_refresh,
+       CAST(round(sum(CAST(elapsed_time AS DECIMAL(38,6))), 2) AS DOUBLE) AS total_refresh_time_seconds,
+       CAST(sum(count) AS BIGINT) AS total_records_loaded,
+       list(collection ORDER BY position) AS collections_refreshed,
+       list({'collection': collection, 'count': count, 'elapsed_time': elapsed_time}
+            ORDER BY position) AS details
+FROM u GROUP BY run_id
+"""
