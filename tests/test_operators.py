@@ -104,3 +104,12 @@ def test_client_lookups_with_a_hot_key(spark):
         hit = cid is not None and 1 <= cid < 40
         want[r.call_id] = (hit, cid if hit else None)
     assert got == want
+
+
+def test_positions_and_top_n_edges(spark):
+    empty = spark.createDataFrame([], "score int, key string")
+    assert with_positions(empty, [F.asc("key")]).count() == 0
+    rows, summary = _summary(spark, n=5)
+    top = reports.top_clients(summary, 50).collect()
+    assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+    assert reports.page_clients(summary, None, None, 10, 100).count() == 0
