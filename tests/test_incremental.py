@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidemark import jobs
-from tidemark.operators.cleaning import ClientCleaning
+from tidemark.operators.cleaning import ClientCleaning, clean_purchases
 from tidemark.plans.incremental import merge_new_purchase_files
 from tidemark.streaming.purchases import latest_output, start_purchase_stream
 from tidemark.tables import read_table
@@ -27,6 +27,26 @@ def test_merge_in_steps_equals_batch_cleaning(spark, data_dir):
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
+def test_merge_after_a_stopped_run_and_a_late_client(spark, hand_records):
+    clients, purchases = hand_records
+    early, late = dt.datetime(2024, 12, 1), dt.datetime(2024, 12, 20)
+    moved = F.when(F.col("purchase_id").isin("3", "4"), F.lit(dt.datetime(2024, 12, 10))).otherwise(
+        F.col("landed_at")).cast("timestamp_ntz")
+    purchases = purchases.withColumn("landed_at", moved).withColumn(
+        "src_file", F.concat("src_file", F.date_format("landed_at", "dd")))
+    some = ClientCleaning(clients.where("client_id <> '1'")).clean
+    everyone = ClientCleaning(clients).clean
+    state = tempfile.mkdtemp()
+    merge_new_purchase_files(spark, state, purchases, some, early)
+    # A run that stopped after it wrote its lines leaves no record.
+    (purchases.where("purchase_id in ('3', '4')")
+     .write.parquet(f"{state}/lines/cutoff=20241215T000000000000"))
+    got = merge_new_purchase_files(spark, state, purchases, everyone, late)
+    want = clean_purchases(purchases, everyone)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {1, 3, 4} <= {r.purchase_id for r in got.collect()}
+
+
 def test_stream_in_waves_equals_batch(spark, data_dir):
     root = _root(data_dir)
     records = read_table(spark, root, "purchase_records")

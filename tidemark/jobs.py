@@ -350,15 +350,20 @@ def merge_new_purchase_files(spark, root, runs: int = 4, as_of=DEFAULT_AS_OF) ->
     one repeated, and return silver purchases after the final run."""
     state = new_run_dir(spark, "merge")
     records = read_table(spark, root, "purchase_records")
-    clients = checkpointed(ClientCleaning(read_table(spark, root, "client_records"), as_of).clean)
+    landed = read_table(spark, root, "client_records")
+
+    def clients(cutoff) -> DataFrame:
+        known = landed.where(F.col("landed_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
+        return checkpointed(ClientCleaning(known, as_of).clean)
+
     lo, hi = records.agg(F.min("landed_at"), F.max("landed_at")).first()
     if lo is None:
-        return incremental.merge_new_purchase_files(spark, state, records, clients, DEFAULT_AS_OF,
-                                                    as_of)
+        return incremental.merge_new_purchase_files(spark, state, records, clients(DEFAULT_AS_OF),
+                                                    DEFAULT_AS_OF, as_of)
     cutoffs = [lo + (hi - lo) * (i + 1) / runs for i in range(runs)] + [hi]
     out = None
     for c in cutoffs:
-        out = incremental.merge_new_purchase_files(spark, state, records, clients, c, as_of)
+        out = incremental.merge_new_purchase_files(spark, state, records, clients(c), c, as_of)
     return out
 
 

@@ -50,7 +50,7 @@ from tidemark.functions.text import (
     timestamp_from_text,
 )
 from tidemark.operators.quantiles import approx_fence, exact_fence
-from tidemark.operators.skew import SALT, find_hot_keys
+from tidemark.operators.skew import SALT, find_hot_keys, salted_join
 from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, staged
 
 ROW_ID = "_row"
@@ -265,6 +265,9 @@ class ClientCleaning:
 
 # ---------------------------------------------------------------- purchases
 
+# Sums of amounts below this are exact decimals; a client with a greater one gets a double sum.
+_EXACT_BELOW = 1e24
+
 
 def tag_through_client_check(records: DataFrame, clean_clients: DataFrame,
                              as_of: _dt.datetime = DEFAULT_AS_OF, salts: int = 16,
@@ -307,6 +310,16 @@ def tag_through_client_check(records: DataFrame, clean_clients: DataFrame,
     return staged(joined.drop("_key", SALT, "_known"))
 
 
+def recheck_clients(tagged: DataFrame, clean_clients: DataFrame, salts: int = 16) -> DataFrame:
+    """Tagged lines with the client check (rule 5) redone against ``clean_clients``."""
+    checked = F.coalesce(F.col("reason") == "invalid_client", F.lit(True))
+    known = clean_clients.select("client_id", F.lit(True).alias("_known"))
+    hot = find_hot_keys(tagged, "client_id")
+    again = salted_join(tagged.where(checked), known, "client_id", "left", hot, salts, F.col(ROW_ID))
+    again = again.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("invalid_client")))
+    return staged(tagged.where(~checked).unionByName(again.drop("_known")))
+
+
 @dataclass
 class PurchaseCleaning:
     """Cleaning of landed purchase lines against the clean clients.
@@ -374,11 +387,17 @@ class PurchaseCleaning:
         return _counts(self.tagged_rows, self.clean, PURCHASE_REASONS)
 
     def orphans(self) -> DataFrame:
-        """Purchase lines that reach the client check and fail it, per client id."""
+        """Purchase lines that reach the client check and fail it, per client id.
+
+        These lines have not passed the outlier fence, so amounts may be absurdly large.
+        """
         from tidemark.functions.money import sum_half_up
         rows = self.after_client_check.where(F.col("reason") == "invalid_client")
         return (rows.groupBy("client_id")
-                .agg(F.count(F.lit(1)).alias("lines"), sum_half_up("amount").alias("amount_total"),
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.when(F.max("amount") < _EXACT_BELOW, sum_half_up(
+                         F.when(F.col("amount") < _EXACT_BELOW, F.col("amount"))))
+                     .otherwise(F.sum("amount")).alias("amount_total"),
                      F.min("landed_at").alias("first_landed_at")))
 
 
