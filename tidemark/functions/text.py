@@ -21,7 +21,7 @@ NULL_TOKENS = (
 )
 
 # E-mail addresses kept by client cleaning (matched after trim + lower-case).
-EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 
 # Unicode white space (the White_Space property): tab, line feed, vertical tab, form feed,
 # carriage return, space, next line, no-break space, ogham space mark, en quad through hair
@@ -30,13 +30,13 @@ EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
 WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
                + "\u2028\u2029\u202f\u205f\u3000")
 # A whole number written in decimal: digits, optionally a point and zeros (12, 12., 12.00).
-_WHOLE_NUMBER = r"^[+-]?([0-9]+\.?0*|\.0+)$"
+_WHOLE_NUMBER = r"^[+-]?([0-9]+\.?0*|\.0+)\z"
 # A decimal number with optional sign, fraction and exponent.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # YYYY-MM-DD, optionally followed by a space or T and HH:MM:SS[.fraction].
-_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+_ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 # Optional sign and ASCII digits only, as in a URL path id.
-_PATH_INTEGER = r"^[+-]?[0-9]+$"
+_PATH_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -71,8 +71,9 @@ def client_kpis(summary: DataFrame) -> DataFrame:
     return summary.agg(
         F.count(F.lit(1)).alias("total_clients"),
         F.count_if(F.col("nb_achats") > 0).alias("active_clients"),
-        F.avg(as_money("total_achats")).cast("double").alias("avg_spent"),
-        F.avg(F.col("nb_achats").cast("decimal(38,0)")).cast("double").alias("avg_orders"))
+        # A decimal mean has a fixed scale, so exact sums are divided as doubles.
+        F.try_divide(money_sum("total_achats").cast("double"), F.count(F.lit(1))).alias("avg_spent"),
+        F.try_divide(F.sum("nb_achats").cast("double"), F.count(F.lit(1))).alias("avg_orders"))
 
 
 def product_kpis(stats: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def serve_api_log(api_calls: DataFrame, summary: DataFrame, products: DataFrame,
     out = calls.join(lookups, "call_id", "left").join(pages, "call_id", "left")
     e = F.col("endpoint")
     bad_id = (e == api.CLIENT_LOOKUP) & ~F.coalesce(
-        F.col("client_id").rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+        F.col("client_id").rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
     bad_page = (e == api.CLIENT_LIST) & ((F.coalesce("page_limit", F.lit(100)) < 1)
                                         | (F.coalesce("page_limit", F.lit(100)) > 1000)
                                         | (F.coalesce("page_skip", F.lit(0)) < 0))
