@@ -62,7 +62,8 @@ def latest_output(spark: SparkSession, work: str, name: str) -> DataFrame:
     return spark.read.parquet(json.loads(last["outputs"])[name])
 
 
-def _process_batch(work: str, clean_clients: DataFrame, as_of: _dt.datetime):
+def process_batch(work: str, clean_clients: DataFrame, as_of: _dt.datetime):
+    """What to do with each micro-batch: land its lines, tag them, and refresh every table."""
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(_p(work, "landing", f"batch_id={batch_id}"))
@@ -102,6 +103,6 @@ def start_purchase_stream(spark: SparkSession, source: str, work: str,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
-    return (stream.writeStream.foreachBatch(_process_batch(work, clean_clients, as_of))
+    return (stream.writeStream.foreachBatch(process_batch(work, clean_clients, as_of))
             .option("checkpointLocation", _p(work, "_progress"))
             .trigger(availableNow=True).start())
