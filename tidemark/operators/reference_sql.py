@@ -54,7 +54,7 @@ tagged AS (
     WHEN client_id IS NULL OR NOT has_email THEN 'null_critical'
     WHEN date_inscription IS NULL THEN 'invalid_date'
     WHEN date_inscription > TIMESTAMP '2025-01-01 00:00:00' THEN 'future_date'
-    WHEN NOT coalesce(regexp_full_match(email, '{EMAIL_PATTERN[1:-1]}'), false) THEN 'invalid_email'
+    WHEN NOT coalesce(regexp_full_match(email, '{EMAIL_PATTERN}'), false) THEN 'invalid_email'
   END AS reason
   FROM lines
 ),
