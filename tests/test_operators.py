@@ -13,19 +13,17 @@ from tidemark.operators.quantiles import exact_quantiles
     [10.0, 20.0, 30.0, 40.0], [5.0], [3.0, 3.0, 3.0], [-2.5, 0.0, 7.25, 1e9, 0.001],
     [round(random.Random(1).uniform(0.01, 900), 2) for _ in range(2000)] + [42.0] * 500,
 ])
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_exact_quantiles_match_numpy(spark, values, limit):
+def test_exact_quantiles_match_numpy(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    row = exact_quantiles(df, "v", (0.25, 0.5, 0.75), single_task_limit=limit).first()
+    row = exact_quantiles(df, "v", (0.25, 0.5, 0.75)).first()
     assert row["n"] == len(values)
     for i, p in enumerate((0.25, 0.5, 0.75)):
         assert row[f"q{i}"] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-9)
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_exact_quantiles_empty(spark, limit):
+def test_exact_quantiles_empty(spark):
     empty = spark.createDataFrame([], "v double")
-    row = exact_quantiles(empty, "v", (0.25,), single_task_limit=limit).first()
+    row = exact_quantiles(empty, "v", (0.25,)).first()
     assert row["n"] == 0 and row["q0"] is None
 
 

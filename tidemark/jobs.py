@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import api, marts, metadata, quality, reports
+from tidemark.operators import analysis, api, marts, metadata, quality, reports
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, typed_purchase_lines
-from tidemark.plans import dashboards, incremental, refresh
+from tidemark.plans import dashboards, incremental, named, refresh
 from tidemark.sources import files
 from tidemark.tables import (
     CLIENT_SUMMARY_SCHEMA,
@@ -153,7 +153,7 @@ def spend_histogram(spark, root, bins: int = 30) -> DataFrame:
 
 
 def country_client_share(spark, root) -> DataFrame:
-    return reports.country_client_share(curated(spark, root).summary)
+    return reports.country_client_share(clean_clients(spark, root))
 
 
 def product_revenue_share(spark, root) -> DataFrame:
@@ -161,7 +161,7 @@ def product_revenue_share(spark, root) -> DataFrame:
 
 
 def distinct_countries(spark, root) -> DataFrame:
-    return reports.distinct_countries(curated(spark, root).summary)
+    return reports.distinct_countries(clean_clients(spark, root))
 
 
 def top_clients(spark, root, n: int = 10) -> DataFrame:
@@ -213,6 +213,15 @@ def sales_by_month(spark, root, month: str = "2024-03") -> DataFrame:
     return reports.sales_by_month(curated(spark, root).months, month)
 
 
+def client_cohorts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return analysis.client_cohorts(curated(spark, root, as_of).purchases.clean)
+
+
+def sales_cube(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    c = curated(spark, root, as_of)
+    return analysis.sales_cube(c.clients.clean, c.purchases.clean)
+
+
 # ------------------------------------------------------------- quality
 
 
@@ -283,6 +292,26 @@ def answer_top_client_calls(spark, root) -> DataFrame:
                                        curated(spark, root).summary)
 
 
+def answer_country_stats_calls(spark, root) -> DataFrame:
+    return api.answer_country_stats_calls(read_table(spark, root, "api_calls"), country_stats(spark, root))
+
+
+def answer_product_listing(spark, root) -> DataFrame:
+    return api.answer_product_listing(read_table(spark, root, "api_calls"), product_stats(spark, root))
+
+
+def answer_monthly_sales_calls(spark, root) -> DataFrame:
+    return api.answer_monthly_sales_calls(read_table(spark, root, "api_calls"), monthly_sales(spark, root))
+
+
+def answer_sales_summary_calls(spark, root) -> DataFrame:
+    return api.answer_sales_summary_calls(read_table(spark, root, "api_calls"), sales_summary(spark, root))
+
+
+def answer_refresh_info_calls(spark, root) -> DataFrame:
+    return api.answer_refresh_info_calls(read_table(spark, root, "api_calls"), refresh_info(spark, root))
+
+
 # ------------------------------------------------------------- pipeline jobs
 # Each writes into a new folder under the shared checkpoint folder.
 
@@ -380,3 +409,15 @@ def client_dashboard(spark, root) -> DataFrame:
 def product_dashboard(spark, root) -> DataFrame:
     c = curated(spark, root)
     return dashboards.product_dashboard(c.products, c.months)
+
+
+def dashboard_tables(spark, root) -> DataFrame:
+    c = curated(spark, root)
+    return dashboards.detail_tables(c.summary, c.products, c.months)
+
+
+def refresh_named_tables(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Replace the silver and gold tables under their fixed names; returns what they hold."""
+    named.refresh_named_tables(spark, read_table(spark, root, "client_records"),
+                               read_table(spark, root, "purchase_records"), as_of)
+    return named.describe_named_tables(spark)

@@ -50,7 +50,7 @@ from tidemark.functions.text import (
     timestamp_from_text,
 )
 from tidemark.operators.quantiles import approx_fence, exact_fence
-from tidemark.operators.skew import SALT, find_hot_keys, salted_join
+from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, staged
 
 ROW_ID = "_row"
@@ -163,11 +163,6 @@ def _client_lines(records: DataFrame) -> DataFrame:
         strip_text(F.coalesce("_country", F.lit("Unknown"))).alias("country"))
 
 
-def _landed_client_id() -> Column:
-    """Parsed client id of a landed purchase line."""
-    return id_from_text(strip_text(null_if_token("client_id")))
-
-
 # ---------------------------------------------------------------- helpers
 
 
@@ -250,6 +245,12 @@ class ClientCleaning:
                                        ("client_id", "name", "date_inscription", "country"))
         self.clean = self._winners.select(*CLIENT_COLUMNS)
 
+    def keep_winners(self) -> ClientCleaning:
+        """Stage the first arrivals, so that tables and counters share one de-duplication."""
+        self._winners = staged(self._winners)
+        self.clean = self._winners.select(*CLIENT_COLUMNS)
+        return self
+
     def rejected(self) -> DataFrame:
         """Every dropped row with the first rule it failed."""
         failed = self.tagged_rows.where(F.col("reason").isNotNull())
@@ -270,13 +271,13 @@ _EXACT_BELOW = 1e24
 
 
 def tag_through_client_check(records: DataFrame, clean_clients: DataFrame,
-                             as_of: _dt.datetime = DEFAULT_AS_OF, salts: int = 16,
-                             batch: int = 0) -> DataFrame:
+                             as_of: _dt.datetime = DEFAULT_AS_OF, batch: int = 0) -> DataFrame:
     """Landed purchase lines tagged with the first failed rule among rules 1-5.
 
     Rules 1 to 5 depend only on the row and the clean clients, so rows can be
     tagged once, batch by batch (``batch`` numbers the landing batch). The
-    result is staged as Parquet in the shared folder.
+    parsed rows are staged as Parquet in the shared folder; only those that
+    pass rules 1 to 4 take part in the join with the clients.
     """
     as_of_lit = ntz_literal(as_of)
     lines = _purchase_lines(records, batch)
@@ -286,48 +287,27 @@ def tag_through_client_check(records: DataFrame, clean_clients: DataFrame,
               .when(F.col("date_purchase") > as_of_lit, "future_date")
               .when(F.col("amount").isNull() | F.isnan("amount") | (F.col("amount") <= 0),
                     "invalid_amount"))
-    pre = lines.withColumn("reason", reason)
-
-    # Rule 5 in one pass over all rows: rows that already failed get a null
-    # key (they can never match) and a spread of negative salts, so they
-    # neither pile up in one task nor need a second scan.
-    known = clean_clients.select("client_id").withColumn("_known", F.lit(True))
-    hot = find_hot_keys(records, _landed_client_id()) if salts > 1 else []
-    passing = F.col("reason").isNull()
-    keyed = pre.withColumn("_key", F.when(passing, F.col("client_id")))
-    salt = F.when(~passing, -1 - F.pmod(F.col(ROW_ID), F.lit(64)))
-    if hot:
-        salt = salt.when(F.col("client_id").isin(hot), F.pmod(F.xxhash64(ROW_ID), F.lit(salts)))
-    keyed = keyed.withColumn(SALT, salt.otherwise(F.lit(0)).cast("int"))
-    copies = (F.when(F.col("client_id").isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
-              .otherwise(F.array(F.lit(0)))) if hot else F.array(F.lit(0))
-    known = known.select(F.col("client_id").alias("_key"), "_known", F.explode(copies).alias(SALT))
-    joined = keyed.join(known, ["_key", SALT], "left")
-    joined = joined.withColumn("reason", F.when(
-        passing & F.col("_known").isNull(), F.lit("invalid_client")).otherwise(F.col("reason")))
-    # The fence needs a full pass before any row can be judged: keep the
-    # tagged rows in the shared folder instead of re-parsing.
-    return staged(joined.drop("_key", SALT, "_known"))
-
-
-def recheck_clients(tagged: DataFrame, clean_clients: DataFrame, salts: int = 16) -> DataFrame:
-    """Tagged lines with the client check (rule 5) redone against ``clean_clients``."""
+    return recheck_clients(staged(lines.withColumn("reason", reason)), clean_clients)
+
+
+def recheck_clients(tagged: DataFrame, clean_clients: DataFrame) -> DataFrame:
+    """Tagged lines with the client check (rule 5) done, or redone, against ``clean_clients``."""
     checked = F.coalesce(F.col("reason") == "invalid_client", F.lit(True))
     known = clean_clients.select("client_id", F.lit(True).alias("_known"))
-    hot = find_hot_keys(tagged, "client_id")
-    again = salted_join(tagged.where(checked), known, "client_id", "left", hot, salts, F.col(ROW_ID))
+    rows = tagged.where(checked)
+    again = salted_join(rows, known, "client_id", "left", hot_keys(rows, "client_id"), F.col(ROW_ID))
     again = again.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("invalid_client")))
-    return staged(tagged.where(~checked).unionByName(again.drop("_known")))
+    return tagged.where(~checked).unionByName(staged(again.drop("_known")))
 
 
 @dataclass
 class PurchaseCleaning:
     """Cleaning of landed purchase lines against the clean clients.
 
-    Building it runs three jobs: a one-column sample that finds hot client
-    ids (for the salted foreign-key join), a Parquet stage of the rows tagged
-    through the client check, and the outlier fence, a single row that the
-    rest of the plan uses as literals. Everything after that stays lazy.
+    Building it stages the parsed rows and the rows tagged through the client
+    check, and computes the outlier fence, a single row that the rest of the
+    plan uses as literals. Everything after that stays lazy; :meth:`keep_winners`
+    stages the clean rows too, for callers that read them several times.
 
     ``tagged`` may hold rows already tagged by :func:`tag_through_client_check`
     (for instance accumulated batch by batch); then only the fence and the
@@ -338,7 +318,6 @@ class PurchaseCleaning:
     clean_clients: DataFrame
     as_of: _dt.datetime = DEFAULT_AS_OF
     fence_method: str = "exact"
-    salts: int = 16
     tagged: DataFrame | None = None
     fence: dict = field(init=False)
     tagged_rows: DataFrame = field(init=False)
@@ -349,7 +328,7 @@ class PurchaseCleaning:
             self.after_client_check = self.tagged
         else:
             self.after_client_check = tag_through_client_check(
-                self.records, self.clean_clients, self.as_of, self.salts)
+                self.records, self.clean_clients, self.as_of)
 
         reaching_fence = self.after_client_check.where(F.col("reason").isNull())
         self.fence_input = reaching_fence
@@ -369,6 +348,12 @@ class PurchaseCleaning:
                                        ("client_id", "date_purchase", "amount", "product"))
         self.clean = self._winners.select(*PURCHASE_COLUMNS)
 
+    def keep_winners(self) -> PurchaseCleaning:
+        """Stage the first arrivals, so that tables and counters share one de-duplication."""
+        self._winners = staged(self._winners)
+        self.clean = self._winners.select(*PURCHASE_COLUMNS)
+        return self
+
     def fence_frame(self, spark) -> DataFrame:
         """The fence as a one-row DataFrame: n, q1, q3, iqr, lower, upper."""
         cols = ("n", "q1", "q3", "iqr", "lower", "upper")

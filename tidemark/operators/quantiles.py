@@ -19,10 +19,7 @@ them in one task. :func:`exact_quantiles` instead:
 The result is exact (linear interpolation between closest ranks, as in
 ``numpy.quantile``).
 
-The distinct values are first staged as Parquet, which gives their number
-from file metadata. When that number is at most ``single_task_limit``, the
-whole rank search is one frequency-weighted ``percentile`` whose merge is
-bounded by that check; above it, the bucketed ranking runs.
+The distinct values are staged as Parquet first, because two steps read them.
 """
 
 from __future__ import annotations
@@ -48,13 +45,8 @@ def _bucket(v: Column, per_log: int) -> Column:
     return (F.when(v > 0, pos).when(v < 0, -pos).otherwise(F.lit(0))).cast("long")
 
 
-# Distinct values up to which one task may merge the value counts.
-SINGLE_TASK_LIMIT = 2_000_000
-
-
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
-                    per_log: int = LOG_BUCKETS,
-                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                    per_log: int = LOG_BUCKETS) -> DataFrame:
     """One row: ``n`` and ``q0, q1, ...`` for ``probs``, linearly interpolated.
 
     Nulls and NaN are ignored. With no values, every quantile is null.
@@ -62,16 +54,6 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     v = F.col(col).cast("double")
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     dist = staged(vals.groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    if dist.count() <= single_task_limit:
-        weighted = F.percentile("v", [float(p) for p in probs], F.col("c"))
-        row = dist.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n"),
-                       weighted.alias("qs"))
-        return row.select("n", *[F.col("qs")[i].alias(f"q{i}") for i in range(len(probs))])
-    return _bucketed_quantiles(dist, probs, per_log)
-
-
-def _bucketed_quantiles(dist: DataFrame, probs: Sequence[float], per_log: int) -> DataFrame:
-    """Quantiles from (value, count) rows without any single-task merge."""
     dist = dist.withColumn("b", _bucket(F.col("v"), per_log))
 
     per_bucket = dist.groupBy("b").agg(F.sum("c").alias("bc"))

@@ -19,14 +19,11 @@ from tidemark.functions.money import (
     round_money,
 )
 from tidemark.operators.positions import with_positions
+from tidemark.tables import staged
 
 SUMMARY_COLUMNS = ("client_id", "name", "email", "date_inscription", "country", "total_achats",
                    "panier_moyen", "nb_achats", "premier_achat", "dernier_achat")
 
-# Pages above this many rows are numbered with a distributed sort instead of
-# Spark's in-memory top-k.
-TOP_K_LIMIT = 10_000
-
 
 # ------------------------------------------------------------- breakdowns
 
@@ -92,8 +89,9 @@ def spend_histogram(summary: DataFrame, bins: int = 30) -> DataFrame:
 
     Bands are computed on whole cents, so a value on an inner edge always
     goes to the upper band and the maximum to the last band. The minimum and
-    maximum are two numbers fetched first.
+    maximum are two numbers fetched first, from a staged copy of the totals.
     """
+    summary = staged(summary.select("total_achats"))
     cents = F.round(F.col("total_achats") * 100).cast("long")
     lo_hi = summary.agg(F.min(cents).alias("lo"), F.max(cents).alias("hi"),
                         F.min("total_achats").alias("m"), F.max("total_achats").alias("M")).first()
@@ -119,8 +117,8 @@ def spend_histogram(summary: DataFrame, bins: int = 30) -> DataFrame:
 
 def country_client_share(summary: DataFrame) -> DataFrame:
     """Clients per country and the share of all clients; largest first."""
-    counts = summary.groupBy("country").agg(F.count(F.lit(1)).alias("clients"))
-    total = summary.count()
+    counts = staged(summary.groupBy("country").agg(F.count(F.lit(1)).alias("clients")))
+    total = counts.agg(F.sum("clients")).first()[0]
     return counts.select("country", "clients",
                          (F.col("clients") / F.lit(float(total or 1))).alias("share")) \
         .orderBy(F.desc("clients"), F.asc("country"))
@@ -128,10 +126,12 @@ def country_client_share(summary: DataFrame) -> DataFrame:
 
 def product_revenue_share(stats: DataFrame) -> DataFrame:
     """Each product's revenue and its share of all revenue (null when that is 0)."""
+    stats = staged(stats.select("product", "chiffre_affaires"))
     total = stats.agg(money_sum("chiffre_affaires").alias("t")).first()["t"]
     total = float(total) if total is not None else 0.0
     share = (F.col("chiffre_affaires") / F.lit(total)) if total != 0 else F.lit(None).cast("double")
-    return stats.select("product", "chiffre_affaires", share.alias("share"))
+    return stats.select("product", "chiffre_affaires", share.alias("share")) \
+        .orderBy(F.desc("chiffre_affaires"), F.asc("product"))
 
 
 def distinct_countries(summary: DataFrame) -> DataFrame:
@@ -211,12 +211,7 @@ def page_clients(summary: DataFrame, country: str | None = None, min_total: floa
     if skip < 0:
         raise ValueError("skip must be at least 0")
     rows = filter_clients(summary, country, min_total)
-    if skip + limit <= TOP_K_LIMIT:
-        page = rows.orderBy("client_id").limit(skip + limit)
-        numbered = page.select(F.row_number().over(Window.orderBy("client_id")).cast("long")
-                               .alias("position"), *SUMMARY_COLUMNS)
-    else:
-        numbered = with_positions(rows, [F.asc("client_id")])
+    numbered = with_positions(rows, [F.asc("client_id")])
     return numbered.where((F.col("position") > skip) & (F.col("position") <= skip + limit))
 
 

@@ -8,19 +8,26 @@ rows, ``label`` is the category or measure and ``value`` the number.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.money import format_amount
 from tidemark.operators import api, reports
 from tidemark.operators.metadata import refresh_info
-from tidemark.tables import checkpointed
+from tidemark.operators.positions import with_positions
+from tidemark.operators.skew import hot_keys, salted_join
+from tidemark.tables import checkpointed, staged
 
 FIGURE_SCHEMA = "figure string, position bigint, label string, value double"
 
 
-def _figure(df: DataFrame, figure: str, position: Column, label: Column, value: Column) -> DataFrame:
+def _figure(df: DataFrame, figure: str, position: Column, label: Column, value: Column,
+            *more: str) -> DataFrame:
     return df.select(F.lit(figure).alias("figure"), position.cast("long").alias("position"),
-                     label.cast("string").alias("label"), value.cast("double").alias("value"))
+                     label.cast("string").alias("label"), value.cast("double").alias("value"),
+                     *more)
 
 
 def _kpis(row_df: DataFrame, figure: str, names: list[str]) -> DataFrame:
@@ -34,7 +41,11 @@ def _kpis(row_df: DataFrame, figure: str, names: list[str]) -> DataFrame:
 
 def client_dashboard(summary: DataFrame, min_total: float = 0.0, country: str | None = None,
                      top_n: int = 10, bins: int = 30) -> DataFrame:
-    """KPIs, top clients, top countries, spend histogram, country shares, client table."""
+    """KPIs, top clients, top countries, spend histogram, country shares, client table.
+
+    Rows of the client table also have ``cells``: e-mail, country, mean basket and purchases.
+    """
+    cells = F.array("email", "country", format_amount("panier_moyen"), F.col("nb_achats").cast("string"))
     summary = checkpointed(summary)
     kpis = _kpis(reports.client_kpis(summary), "kpis",
                  ["total_clients", "active_clients", "avg_spent", "avg_orders"])
@@ -52,8 +63,9 @@ def client_dashboard(summary: DataFrame, min_total: float = 0.0, country: str |
                                  F.format_number("lower", 2), F.col("clients")))
             .unionByName(_figure(shares, "country_share", F.lit(None), F.col("country"),
                                  F.col("share")))
-            .unionByName(_figure(table, "client_table", F.col("client_id"), F.col("name"),
-                                 F.col("total_achats"))))
+            .withColumn("cells", F.lit(None).cast("array<string>"))
+            .unionByName(_figure(table.withColumn("cells", cells), "client_table", F.col("client_id"),
+                                 F.col("name"), F.col("total_achats"), "cells")))
 
 
 def product_dashboard(products: DataFrame, months: DataFrame) -> DataFrame:
@@ -77,50 +89,74 @@ def product_dashboard(products: DataFrame, months: DataFrame) -> DataFrame:
                                  F.col("panier_moyen"))))
 
 
+def detail_tables(summary: DataFrame, products: DataFrame, months: DataFrame) -> DataFrame:
+    """The dashboards' tables of clients, countries, months and products, as labelled text cells."""
+    summary = checkpointed(summary)
+
+    def count(name: str) -> Column:
+        return F.format_number(name, 0)
+
+    tables = (
+        ("clients", summary, [F.asc("client_id")],
+         {"name": F.col("name"), "email": F.col("email"), "country": F.col("country"),
+          "total_achats": format_amount("total_achats"), "panier_moyen": format_amount("panier_moyen"),
+          "nb_achats": F.col("nb_achats").cast("string")}),
+        ("countries", reports.country_stats(summary), [F.desc("total_ca"), F.asc("country")],
+         {"Pays": F.col("country"), "Clients": count("total_clients"),
+          "CA Total": format_amount("total_ca"), "CA Moyen": format_amount("ca_moyen"),
+          "Panier Moyen": format_amount("panier_moyen")}),
+        ("months", months, [F.asc("mois")],
+         {"Mois": F.col("mois"), "CA": format_amount("chiffre_affaires"),
+          "Panier Moyen": format_amount("panier_moyen"), "Transactions": count("nb_achats")}),
+        ("products", products, [F.desc("chiffre_affaires"), F.asc("product")],
+         {"Produit": F.col("product"), "CA": format_amount("chiffre_affaires"),
+          "Prix Moyen": format_amount("prix_moyen"), "Ventes": count("nb_ventes")}),
+    )
+    out = None
+    for name, table, order, cells in tables:
+        rows = with_positions(table, order).select(
+            F.lit(name).alias("table_name"), "position",
+            F.array(*map(F.lit, cells)).alias("labels"), F.array(*cells.values()).alias("cells"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def serve_api_log(api_calls: DataFrame, summary: DataFrame, products: DataFrame,
                   months: DataFrame, meta: DataFrame) -> DataFrame:
-    """Every distinct logged call with its HTTP status and the number of rows returned.
+    """Every distinct logged call with its HTTP status and the rows that it returns.
 
-    Status 200 for an answer, 404 for a lookup that finds nothing, 422 for a
-    request the API rejects (a client id that is not an integer, a page
-    limit outside 1..1000, a negative skip, top n below 1).
+    One row per returned record: ``position`` within the answer and ``record`` as JSON;
+    both are null for a call that returns none. Status 404 marks a lookup that finds nothing,
+    422 a page limit above 1000 or a negative skip. A missing page limit means 100 clients,
+    a missing number of top clients 10.
     """
     summary, products, months = checkpointed(summary), checkpointed(products), checkpointed(months)
-    calls = api_calls.dropDuplicates(["call_id"]).select("call_id", "called_at", "endpoint",
-                                                          "client_id", "page_limit", "page_skip",
-                                                          "top_n")
-
-    lookups = (api.answer_client_lookups(api_calls, summary).select("call_id", "found")
-               .unionByName(api.answer_product_lookups(api_calls, products).select("call_id", "found"))
-               .unionByName(api.answer_month_lookups(api_calls, months).select("call_id", "found")))
-    pages = api.answer_client_pages(api_calls, summary).groupBy("call_id").agg(
-        F.count(F.lit(1)).alias("page_rows"))
-    n_clients = summary.count()
-    n_products = products.count()
-    n_months = months.count()
-    n_countries = summary.select("country").distinct().count()
-    has_meta = refresh_info(meta).limit(1).count()
-
-    out = calls.join(lookups, "call_id", "left").join(pages, "call_id", "left")
-    e = F.col("endpoint")
-    bad_id = (e == api.CLIENT_LOOKUP) & ~F.coalesce(
-        F.col("client_id").rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
-    bad_page = (e == api.CLIENT_LIST) & ((F.coalesce("page_limit", F.lit(100)) < 1)
-                                        | (F.coalesce("page_limit", F.lit(100)) > 1000)
-                                        | (F.coalesce("page_skip", F.lit(0)) < 0))
-    bad_top = (e == api.TOP_CLIENTS) & (F.coalesce("top_n", F.lit(10)) < 1)
-    status = (F.when(bad_id | bad_page | bad_top, F.lit(422))
-              .when(F.col("found") == F.lit(False), F.lit(404))
-              .when((e == "/metadata/refresh") & F.lit(has_meta == 0), F.lit(404))
-              .otherwise(F.lit(200)))
-    rows = (F.when(status != 200, F.lit(0))
-            .when(e == api.CLIENT_LIST, F.coalesce("page_rows", F.lit(0)))
-            .when(e.isin(api.CLIENT_LOOKUP, api.PRODUCT_LOOKUP, api.MONTH_LOOKUP,
-                         "/sales/summary", "/metadata/refresh"), F.lit(1))
-            .when(e == "/clients/stats/by-country", F.lit(n_countries))
-            .when(e == api.TOP_CLIENTS, F.least(F.col("top_n"), F.lit(n_clients)))
-            .when(e == "/products", F.lit(n_products))
-            .when(e == "/sales/monthly", F.lit(n_months))
-            .otherwise(F.lit(0)))
-    return out.select("call_id", "called_at", "endpoint", status.cast("int").alias("status"),
-                      rows.cast("long").alias("result_rows"))
+    calls = api_calls.dropDuplicates(["call_id"])
+    refused = ((F.col("endpoint") == api.CLIENT_LIST)
+               & ((F.coalesce("page_limit", F.lit(0)) > 1000) | (F.coalesce("page_skip", F.lit(0)) < 0)))
+    served = staged(calls.where(~refused).fillna({"page_limit": 100, "top_n": 10}))
+
+    def records(answers: DataFrame, position: Column) -> DataFrame:
+        fields = [c for c in answers.columns if c not in ("call_id", "position", "rank", "found")]
+        return answers.select("call_id", position.cast("long").alias("position"),
+                              F.to_json(F.struct(*fields)).alias("record"))
+
+    pages = api.answer_client_pages(served, summary)
+    pages = salted_join(pages, summary, "client_id", "inner", hot_keys(pages, "client_id"),
+                        F.col("call_id"))
+    listings = [
+        records(pages, F.col("position")),
+        records(api.answer_top_client_calls(served, summary), F.col("rank")),
+        records(api.answer_country_stats_calls(served, reports.country_stats(summary)), F.col("position")),
+        records(api.answer_product_listing(served, products), F.col("position")),
+        records(api.answer_monthly_sales_calls(served, months), F.col("position")),
+        records(api.answer_sales_summary_calls(served, reports.sales_summary(months)), F.lit(1)),
+    ]
+    lookups = [records(answers.where("found"), F.lit(1)) for answers in (
+        api.answer_client_lookups(served, summary), api.answer_product_lookups(served, products),
+        api.answer_month_lookups(served, months), api.answer_refresh_info_calls(served, refresh_info(meta)))]
+    answers = reduce(DataFrame.unionByName, listings + lookups)
+    single = F.col("endpoint").isin(api.CLIENT_LOOKUP, api.PRODUCT_LOOKUP, api.MONTH_LOOKUP, api.REFRESH_INFO)
+    status = (F.when(refused, 422).when(single & F.col("record").isNull(), 404).otherwise(200))
+    return calls.join(answers, "call_id", "left").select(
+        "call_id", "called_at", "endpoint", status.alias("status"), "position", "record")

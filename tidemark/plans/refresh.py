@@ -115,8 +115,8 @@ def build_silver(spark: SparkSession, client_records: DataFrame, purchase_record
     Returns (counters DataFrame rows as dicts, output paths, profiles).
     """
     profiles = quality.profile_raw_tables(client_records, purchase_records).collect()
-    clients = ClientCleaning(client_records, as_of)
-    purchases = PurchaseCleaning(purchase_records, clients.clean, as_of)
+    clients = ClientCleaning(client_records, as_of).keep_winners()
+    purchases = PurchaseCleaning(purchase_records, clients.clean, as_of).keep_winners()
     gate = (quality.quality_gate(clients.clean, "clients")
             .unionByName(quality.quality_gate(purchases.clean, "purchases")))
     quality.enforce_gate(gate)
