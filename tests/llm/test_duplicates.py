@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm.graph import components
 from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.repeated_passages import repeated_passages, without_repeats
 
@@ -63,3 +64,11 @@ def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     assert near_duplicate_classes(none).count() == 0
     assert without_repeats(none).count() == 0
+
+
+def test_components_of_chains_and_loops(spark):
+    links = [(i + 1, i) for i in range(40)] + [(100, 7), (200, 201), (202, 201), (5, 5), (None, 3), (9, None)]
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(
+        [(i, 0) for i in [*range(41), 100]] + [(i, 200) for i in (200, 201, 202)])
+    assert components(spark.createDataFrame([(4, 4)], "a long, b long")).count() == 0

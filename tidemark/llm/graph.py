@@ -2,8 +2,8 @@
 
 Each pass points every node's neighbours at the smallest node it knows. The
 number of links never grows, and the number of passes grows with the logarithm of
-the longest chain. Nodes and links stay on the executors; only one sum per pass
-comes back to tell when nothing moves any more.
+the longest chain. Nodes and links stay on the executors; only one count per pass
+comes back to tell when every component is a star around its smallest node.
 """
 
 from __future__ import annotations
@@ -27,7 +27,17 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     else:
         out = (moved.select(F.col("to").alias("node"), F.col("least").alias("to"))
                .unionByName(least.select("node", F.col("least").alias("to"))))
-    return out.where("node <> to").distinct()
+    return out.where("node <> to")
+
+
+def _unsettled(links: DataFrame) -> int:
+    """How many nodes still have several links, or one although others point at them."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("node").alias("id"), F.lit(1).alias("leaves"), F.lit(0).alias("enters")),
+        F.struct(F.col("to").alias("id"), F.lit(0).alias("leaves"), F.lit(1).alias("enters")),
+    )).alias("end")).select("end.*")
+    return (ends.groupBy("id").agg(F.sum("leaves").alias("leaves"), F.max("enters").alias("enters"))
+            .where("leaves > 1 or (leaves = 1 and enters = 1)").count())
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -41,17 +51,8 @@ def components(links: DataFrame) -> DataFrame:
                  .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
                  .distinct())
 
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)")))
-                     .first())
-
-    before = state(now)
-    while before[0]:
-        now = staged(_star(staged(_star(now, large=True)), large=False))
-        after = state(now)
-        if after == before:
-            break
-        before = after
+    while _unsettled(now):
+        now = staged(_star(staged(_star(now, large=True)), large=False).distinct())
     roots = now.groupBy("to").agg(F.lit(1).alias("_")).select(F.col("to").alias("node"),
                                                               F.col("to").alias("component"))
     return now.select("node", F.col("to").alias("component")).unionByName(roots)
