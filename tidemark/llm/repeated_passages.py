@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import find_words, segment_lists, span_hashes, text_chunks
@@ -222,25 +222,48 @@ def _neighbours(head: int, reach: int, min_words: int, edges: dict[int, tuple]):
 
 
 def _against_first(head: int, reach: int, min_words: int):
-    """Spans of each match, and the part that the document which keeps the passage has too."""
+    """How far each match goes in the document that keeps the passage; -1 where nothing is cut."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = {n: batch.column(n) for n in batch.schema.names}
             right = _common(_word_rows(table["ahead"], reach), _word_rows(table["first_ahead"], reach))
             left = _common(_word_rows(table["behind"], reach), _word_rows(table["first_behind"], reach))
-            ids, first = table["id"].to_numpy(), table["first_id"].to_numpy()
-            cut = (ids != first) & (left + right + head >= min_words)
-            counts = table["places"].value_lengths().to_numpy()
-            spread = np.repeat(np.arange(len(ids)), counts)
-            place = table["places"].flatten().to_numpy().astype(np.int64)
-            own_left, own_right = table["left"].to_numpy(), table["right"].to_numpy()
-            for is_cut, keep, a, b in ((False, np.ones(len(ids), bool), own_left, own_right),
-                                       (True, cut, left, right)):
-                at = keep[spread]
+            cut = ((table["id"].to_numpy() != table["first_id"].to_numpy())
+                   & (left + right + head >= min_words))
+            yield pa.RecordBatch.from_arrays(
+                [*(table[n] for n in ("id", "first_id", "places", "left", "right")),
+                 pa.array(np.where(cut, left, -1)), pa.array(np.where(cut, right, -1))],
+                names=["id", "first_id", "places", "left", "right", "cut_left", "cut_right"])
+    return run
+
+
+def _joined_spans(head: int):
+    """The matches of each document as passages: overlapping and touching spans are one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("found")
+            match, places = found.flatten(), found.flatten().field("places")
+            spread = np.repeat(np.arange(len(match)), places.value_lengths())
+            row = np.repeat(np.arange(len(batch)), found.value_lengths())[spread]
+            place = places.flatten().to_numpy().astype(np.int64)
+            first_id = match.field("first_id").to_numpy()[spread]
+            for is_cut, before, after in ((False, "left", "right"), (True, "cut_left", "cut_right")):
+                before, after = (match.field(n).to_numpy()[spread] for n in (before, after))
+                start, end = place - before, place + head + after
+                order = np.lexsort((end, start, row))
+                order = order[before[order] >= 0]
+                if not len(order):
+                    continue
+                start, end = start[order], end[order]
+                # Each document has a range of its own, so one running maximum serves them all.
+                base = row[order] * (end.max() + 1)
+                reached = np.maximum.accumulate(base + end)
+                fresh = np.flatnonzero(np.r_[True, (base + start)[1:] > reached[:-1]])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[spread][at]), pa.array((place - a[spread])[at]),
-                    pa.array((place + head + b[spread])[at]), pa.array(first[spread][at]),
-                    pa.array(np.full(at.sum(), is_cut))],
+                    batch.column("id").take(pa.array(row[order][fresh])), pa.array(start[fresh]),
+                    pa.array(np.maximum.reduceat(end, fresh)),
+                    pa.array(np.minimum.reduceat(first_id[order], fresh)),
+                    pa.array(np.full(len(fresh), is_cut))],
                     names=["id", "start_word", "end_word", "first_id", "cut"])
     return run
 
@@ -279,20 +302,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     .select("key", F.col("f.id").alias("first_id"),
                             F.col("f.ahead").alias("first_ahead"),
                             F.col("f.behind").alias("first_behind")))
-    spans = matches.join(firsts, "key").mapInArrow(
+    compared = matches.join(firsts, "key").mapInArrow(
         _against_first(head, reach, min_words),
-        "id long, start_word long, end_word long, first_id long, cut boolean")
-
-    # Overlapping and touching spans of a document are one passage.
-    by_start = Window.partitionBy("id", "cut").orderBy("start_word", "end_word")
-    reached = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = (F.col("start_word") > F.coalesce(reached, F.lit(-1))).cast("int")
-    return (spans.withColumn("fresh", fresh)
-            .withColumn("passage", F.sum("fresh").over(by_start))
-            .groupBy("id", "cut", "passage")
-            .agg(F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"),
-                 F.min("first_id").alias("first_id"))
-            .select(F.col("id").alias(id_col), "start_word", "end_word", "first_id", "cut"))
+        "id long, first_id long, places array<int>, left long, right long, "
+        "cut_left long, cut_right long")
+    # A document has fewer matches than words.
+    found = F.struct("first_id", "places", "left", "right", "cut_left", "cut_right")
+    return (compared.groupBy("id").agg(F.collect_list(found).alias("found"))
+            .mapInArrow(_joined_spans(head), "id long, start_word long, end_word long, "
+                                             "first_id long, cut boolean")
+            .withColumnRenamed("id", id_col))
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
