@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import marts
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, typed_purchase_lines
-from tidemark.plans.refresh import completed_stages, refresh_all
+from tidemark.plans.refresh import collection_changes, completed_stages, refresh_all, stage_outputs
 from tidemark.sources import files
 from tidemark.tables import CLIENT_SUMMARY_SCHEMA, REFRESH_META_SCHEMA
 
@@ -133,3 +133,21 @@ def test_refresh_failing_inside_publish_then_rerun(spark, monkeypatch):
     published = done["publish"]["outputs"]
     assert spark.read.text(published["collections/clients"]).count() == 2
     assert len(os.listdir(os.path.join(out, "metadata"))) == 1
+
+
+def test_finished_refresh_starts_over_with_new_files(spark):
+    d = tempfile.mkdtemp()
+    cdir = _write(os.path.join(d, "c"), "c1.csv", CLIENT_CSV, 1_700_000_000)
+    pdir = _write(os.path.join(d, "p"), "p1.csv", PURCHASE_CSV, 1_700_000_100)
+    meta, out = spark.createDataFrame([], REFRESH_META_SCHEMA), os.path.join(d, "run")
+    refresh_all(spark, cdir, pdir, meta, out)
+    before = stage_outputs(spark, out, "publish")
+    header, first = PURCHASE_CSV.splitlines()[:2]
+    one = _write(os.path.join(d, "p2"), "p2.csv", f"{header}\n{first}\n", 1_700_000_200)
+    refresh_all(spark, cdir, one, meta, out)
+    after = stage_outputs(spark, out, "publish")
+    found = {r.collection: tuple(r)[1:] for r in collection_changes(spark, before, after).collect()}
+    assert found["clients"][:4] == (2, 2, 0, 0)
+    assert found["products"] == (5, 1, 0, 4, 0, 1)
+    same = collection_changes(spark, after, after).collect()
+    assert all(r.before == r.after == r.unchanged and not r.added + r.removed + r.changed for r in same)

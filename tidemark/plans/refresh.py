@@ -12,9 +12,10 @@ Layout of a refresh folder ``out``::
 
 Every stage writes its tables into a folder of its own attempt
 (``<table>/attempt=<id>``), and only after all of them are written does it
-append a record to ``progress``. A rerun skips stages that have a progress
+append a record to ``progress``. A rerun after a stop skips stages that have a progress
 record and redoes the others into a new attempt folder, so a table left
 half-written by a stopped run is never the one readers are pointed to.
+After a finished refresh, the next one starts over and replaces every table.
 Readers resolve the current table of a stage through :func:`stage_outputs`.
 """
 
@@ -23,10 +24,9 @@ from __future__ import annotations
 import datetime as _dt
 import json
 from decimal import ROUND_HALF_UP, Decimal
-import os
-import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +39,7 @@ from tidemark.tables import COLLECTIONS, DEFAULT_AS_OF, REFRESH_META_SCHEMA
 STAGES = ("land", "silver", "gold", "publish")
 
 _PROGRESS_SCHEMA = T.StructType([
+    T.StructField("run", T.LongType()),        # refreshes of the folder, from 1
     T.StructField("stage", T.StringType()),
     T.StructField("attempt", T.StringType()),
     T.StructField("outputs", T.StringType()),  # JSON: table name -> path
@@ -57,23 +58,30 @@ def _progress_path(out: str) -> str:
     return f"{out.rstrip('/')}/progress"
 
 
-def completed_stages(spark: SparkSession, out: str) -> dict[str, dict]:
-    """Finished stages of the refresh in ``out``: stage -> {outputs, result}."""
-    path = _progress_path(out)
+def _progress(spark: SparkSession, out: str) -> list:
+    """Progress records of ``out``, oldest refresh first; none when it has no folder yet."""
     try:
-        rows = spark.read.schema(_PROGRESS_SCHEMA).json(path).collect()
-    except Exception:
-        return {}
-    done = {}
-    for r in rows:
-        done[r["stage"]] = {"attempt": r["attempt"], "outputs": json.loads(r["outputs"]),
-                            "result": json.loads(r["result"])}
-    return done
+        return sorted(spark.read.schema(_PROGRESS_SCHEMA).json(_progress_path(out)).collect(),
+                      key=lambda r: r["run"])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
 
+def _stages(records: list) -> dict[str, dict]:
+    return {r["stage"]: {"attempt": r["attempt"], "outputs": json.loads(r["outputs"]),
+                         "result": json.loads(r["result"])} for r in records}
 
-def _record_stage(spark: SparkSession, out: str, stage: str, attempt: str,
+
+def completed_stages(spark: SparkSession, out: str) -> dict[str, dict]:
+    """The latest finished run of each stage in ``out``: stage -> {outputs, result}."""
+    return _stages(_progress(spark, out))
+
+
+def _record_stage(spark: SparkSession, out: str, run: int, stage: str, attempt: str,
                   outputs: dict, result) -> None:
-    row = [(stage, attempt, json.dumps(outputs), json.dumps(result, default=str))]
+    row = [(run, stage, attempt, json.dumps(outputs), json.dumps(result, default=str))]
     spark.createDataFrame(row, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
         _progress_path(out))
 
@@ -228,12 +236,16 @@ def refresh_all(spark: SparkSession, client_files, purchase_files, meta: DataFra
                 stop_after: str | None = None) -> DataFrame:
     """Export files to published collections: land, silver, gold, publish.
 
-    Stages that already finished in ``out`` are skipped, so rerunning after a
-    stop resumes. A failure stops the run; later stages do not run and the
+    After a stop, the stages that already finished are skipped. After a finished refresh,
+    everything is refreshed again from the given files. A failure stops the run; later stages do not run and the
     metadata is not changed. ``stop_after`` ends the run after that stage
     (used to hand a refresh over between runs).
     """
-    done = completed_stages(spark, out)
+    records = _progress(spark, out)
+    number = max((r["run"] for r in records), default=1)
+    done = _stages([r for r in records if r["run"] == number])
+    if "publish" in done:
+        number, done = number + 1, {}
     attempt = uuid.uuid4().hex[:12]
 
     def run(stage, fn):
@@ -245,7 +257,7 @@ def refresh_all(spark: SparkSession, client_files, purchase_files, meta: DataFra
             raise
         except Exception as exc:
             raise StageFailed(f"stage {stage} failed: {exc}") from exc
-        _record_stage(spark, out, stage, attempt, outputs, result)
+        _record_stage(spark, out, number, stage, attempt, outputs, result)
         done[stage] = {"attempt": attempt, "outputs": outputs, "result": result}
         return done[stage]
 
@@ -272,10 +284,32 @@ def refresh_all(spark: SparkSession, client_files, purchase_files, meta: DataFra
     return loads_frame(spark, pub["result"])
 
 
-def new_refresh_folder(base: str) -> str:
-    """A fresh refresh folder name under ``base``."""
-    return os.path.join(base, f"refresh-{int(time.time())}-{uuid.uuid4().hex[:8]}")
+def collection_changes(spark: SparkSession, before: dict[str, str], after: dict[str, str]) -> DataFrame:
+    """Per collection: documents before and after, added, removed, changed and unchanged.
+
+    ``before`` and ``after`` are the outputs of two publish stages. Documents meet by
+    their key; any other difference in the text of a document is a change.
+    """
+    def side(path: str, key: str, name: str) -> DataFrame:
+        return spark.read.text(path).select(F.get_json_object("value", f"$.{key}").alias("key"),
+                                            F.col("value").alias(name))
+
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    out = None
+    for collection, _, key in COLLECTIONS:
+        name = f"collections/{collection}"
+        pairs = (side(before[name], key, "old")
+                 .unionByName(side(after[name], key, "new"), allowMissingColumns=True)
+                 .groupBy("key").agg(F.max("old").alias("old"), F.max("new").alias("new")))
+        counts = pairs.agg(
+            F.count_if(old).alias("before"), F.count_if(new).alias("after"),
+            F.count_if(~old).alias("added"), F.count_if(~new).alias("removed"),
+            F.count_if(F.col("old") != F.col("new")).alias("changed"),
+            F.count_if(F.col("old") == F.col("new")).alias("unchanged"))
+        row = counts.select(F.lit(collection).alias("collection"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 __all__ = ["refresh_all", "build_silver", "build_gold", "publish_gold", "land_raw",
-           "completed_stages", "stage_outputs", "StageFailed", "REFRESH_META_SCHEMA"]
+           "collection_changes", "completed_stages", "stage_outputs", "StageFailed", "REFRESH_META_SCHEMA"]
