@@ -60,6 +60,14 @@ def test_shared_passages_are_found_and_cut_once(docs, texts):
     assert clean[9].text.split() == texts[9].split()[60:]
 
 
+def test_each_shared_passage_has_a_keeper_of_its_own(spark):
+    phrase = prose(20, 40)
+    texts = [phrase + prose(200 + i // 2, 14) for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(t), "", 1) for i, t in enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text.split() for r in without_repeats(docs).collect()}
+    assert clean == {i: [] if i % 2 else t for i, t in enumerate(texts)}
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     assert near_duplicate_classes(none).count() == 0

@@ -1,21 +1,21 @@
-"""Passages that several documents share, found with a sparse suffix array.
+"""Passages that several documents share, found with hashes of every window of words.
 
-A full suffix array holds one suffix per word. This one keeps the suffixes that start
-at minimisers: positions whose word n-gram has the least hash of some window
+Two documents share a passage when they share all its windows of ``min_words`` words, so
+windows that occur in several documents give every passage whole. Most windows are never
+looked up, because a sparse suffix array rules them out first. It keeps the suffixes that start
+at minimisers: positions whose word n-gram has the least hash of some run
 of ``WINDOW`` n-grams. The choice depends on content alone, so two copies of a passage
 keep the same suffixes.
 
-1. Each kept suffix is first known by a hash of its first words. A suffix whose
-   first words occur in one document only can't start a shared passage and goes.
-2. The rest are sorted by the words that follow, which is suffix-array order.
-   Each is compared with its neighbours from other documents, and the match is
-   extended to the right and to the left, word by word.
-3. The first document (smallest id) with a passage keeps it. Every other copy is
-   extended against the kept one, and this common part is what :func:`without_repeats` cuts.
+1. Each kept suffix is known by a hash of its first words. A suffix whose
+   first words occur in one document only can't lie in a shared passage.
+2. The first ``WINDOW`` n-grams of a window of ``min_words`` words have a least one, and the suffix
+   there has its first words inside the window. Only windows where these occur in several
+   documents are hashed and grouped.
+3. The first document (smallest id) with a window keeps it, and :func:`without_repeats` cuts it
+   from every other one. Overlapping and touching windows of a document are one passage.
 
-A passage of ``min_words`` words or more has a minimiser within its first ``WINDOW``
-words, so the extension around that one suffix sees the passage whole. Longer passages are
-chains of such matches. Words are compared without regard to A-Z case and
+Words are compared without regard to A-Z case and
 white space. Repeats inside a single document do not count. Null and short texts
 have no passages. Ids are distinct longs; rows with a null id take no part.
 """
@@ -26,30 +26,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.hashing import find_words, segment_lists, span_hashes, text_chunks
-from tidemark.tables import checkpointed, read_table, staged
+from tidemark.llm.hashing import find_words, span_hashes, text_chunks
+from tidemark.tables import read_table, staged
 
 WINDOW = 32  # a power of two
 GRAM = 8
-# Documents on either side that a sorted suffix is compared with. One is the closest to the right;
-# a further one may reach further to the left.
-NEIGHBOURS = 8
-SUFFIX = "key long, ahead binary, behind binary, id long, places array<int>"
+
+
+def _least(grams: np.ndarray) -> np.ndarray:
+    """The least of each run of ``WINDOW`` n-grams, by where the run starts."""
+    step = 1
+    while step < WINDOW:
+        grams = np.minimum(grams[:-step], grams[step:])
+        step *= 2
+    return grams
 
 
 def _minimisers(grams: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Which n-grams are the least of some full window inside their text (all ties are)."""
     if len(grams) < WINDOW:
         return np.zeros(len(grams), dtype=bool)
-    least = grams
-    step = 1
-    while step < WINDOW:
-        least = np.minimum(least[:-step], least[step:])
-        step *= 2
+    least = _least(grams)
     row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     inside = row[WINDOW - 1:] == row[:len(least)]
     most = np.zeros(len(grams) + WINDOW - 1, dtype=np.uint64)
@@ -62,15 +62,15 @@ def _minimisers(grams: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _suffixes(data: np.ndarray, offsets: np.ndarray, head: int):
-    """Kept suffixes of a chunk: their text, first word, and hash of their first ``head`` words."""
+    """Kept suffixes of a chunk: words, n-grams, and each suffix's n-gram, text and first words' hash."""
     words = find_words(data, offsets)
     grams, rows = words.grams(GRAM)
     kept = np.flatnonzero(_minimisers(grams, rows))
     row = np.searchsorted(rows, kept, "right") - 1
     place = kept - rows[row] + words.rows[row]
     fits = place + head <= words.rows[row + 1]
-    row, place = row[fits], place[fits]
-    return words, row, place, span_hashes(words.hashes, place, place + head)
+    place = place[fits]
+    return words, grams, rows, kept[fits], row[fits], span_hashes(words.hashes, place, place + head)
 
 
 def _keys(head: int):
@@ -78,7 +78,7 @@ def _keys(head: int):
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for lo, _, data, offsets in text_chunks(batch.column("text")):
-                _, row, _, key = _suffixes(data, offsets, head)
+                *_, row, key = _suffixes(data, offsets, head)
                 found = np.unique(np.rec.fromarrays([ids[lo + row], key.view(np.int64)],
                                                     names="id,key"))
                 yield pa.RecordBatch.from_arrays([pa.array(found.id), pa.array(found.key)],
@@ -86,182 +86,53 @@ def _keys(head: int):
     return run
 
 
-def _fixed_binary(values: np.ndarray) -> pa.Array:
-    """An Arrow binary value per row of a two-dimensional byte array."""
-    count, width = values.shape
-    ends = np.arange(count + 1, dtype=np.int32) * np.int32(width)
-    return pa.Array.from_buffers(pa.binary(), count, [
-        None, pa.py_buffer(ends.tobytes()), pa.py_buffer(np.ascontiguousarray(values).tobytes())])
-
-
-def _shared_suffixes(head: int, reach: int):
-    """Suffixes whose key is among the text's ``keys``, with up to ``reach`` words around the head.
-
-    A word is 4 bytes of its hash; places outside the text hold a value of
-    the text's own, so they match no other text. A text's equal suffixes give one row.
-    """
+def _windows(head: int, min_words: int):
+    """Windows of ``min_words`` words that may be shared, by the text's shared ``keys``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column("id").to_numpy(), batch.column("keys")
             for lo, _, data, offsets in text_chunks(batch.column("text")):
-                words, row, place, key = _suffixes(data, offsets, head)
+                words, grams, rows, kept, row, key = _suffixes(data, offsets, head)
+                if not len(kept):
+                    continue
                 asked = [np.isin(key[row == r].view(np.int64), keys[lo + int(r)].values.to_numpy())
                          for r in np.unique(row)]
-                wanted = np.concatenate([np.zeros(0, bool), *asked])
-                row, place, key = row[wanted], place[wanted], key[wanted]
-                if not len(row):
-                    continue
-                first, last = words.rows[row][:, None], words.rows[row + 1][:, None]
-                hashes = (words.hashes >> np.uint64(32)).astype(np.uint32)
-                edge = span_hashes(ids.view(np.uint64), lo + row, lo + row + 1)
-                edge = edge.astype(np.uint32)[:, None]
-
-                def around(at: np.ndarray) -> np.ndarray:
-                    real = (at >= first) & (at < last)
-                    return np.where(real, hashes[np.clip(at, 0, len(hashes) - 1)], edge)
-
-                steps = np.arange(reach)
-                ahead = around(place[:, None] + head + steps)
-                behind = around(place[:, None] - 1 - steps)
-                whole = np.concatenate([row.astype(np.uint64)[:, None], key[:, None], ahead, behind],
-                                       axis=1)
-                same = span_hashes(whole.ravel(), np.arange(len(row)) * whole.shape[1],
-                                   np.arange(1, len(row) + 1) * whole.shape[1])
-                order = np.lexsort((place, same))
-                starts = np.flatnonzero(np.r_[True, same[order][1:] != same[order][:-1]])
-                one = order[starts]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(key[one].view(np.int64)),
-                    _fixed_binary(ahead[one].astype(">u4").view(np.uint8)),
-                    _fixed_binary(behind[one].astype(">u4").view(np.uint8)),
-                    pa.array(ids[lo + row[one]]),
-                    segment_lists((place - words.rows[row])[order], np.r_[starts, len(order)],
-                                  pa.int32()),
-                ], names=["key", "ahead", "behind", "id", "places"])
+                wanted = kept[np.concatenate(asked)]
+                shared = np.full(len(grams), np.iinfo(np.uint64).max)
+                shared[wanted] = grams[wanted]
+                start = np.flatnonzero(_least(shared) == _least(grams))
+                row = np.searchsorted(rows, start, "right") - 1
+                place = start - rows[row]
+                inside = place + min_words <= words.counts()[row]
+                row, place = row[inside], place[inside]
+                first = words.rows[row] + place
+                window = span_hashes(words.hashes, first, first + min_words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(window.view(np.int64)), pa.array(ids[lo + row]),
+                     pa.array(place.astype(np.int32))], names=["window", "id", "place"])
     return run
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of leading words that rows of ``a`` and ``b`` have in common."""
-    differ = a != b
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def _word_rows(column: pa.Array, reach: int) -> np.ndarray:
-    """The words behind values that :func:`_fixed_binary` made, a row each."""
-    if not len(column):
-        return np.zeros((0, reach), np.uint32)
-    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:]
-    return np.frombuffer(column.buffers()[2], np.uint8, len(column) * 4 * reach, ends[0]).view(
-        ">u4").reshape(-1, reach)
-
-
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First and last row of a partition, with its number."""
-    first = last = None
-    for batch in batches:
-        if len(batch):
-            first = first if first is not None else batch.slice(0, 1)
-            last = batch.slice(len(batch) - 1, 1)
-    for row in (first, last):
-        if row is not None:
-            part = pa.array([TaskContext.get().partitionId()], pa.int32())
-            yield pa.RecordBatch.from_arrays([part, *row.columns], names=["part", *row.schema.names])
-
-
-def _neighbours(head: int, reach: int, min_words: int, edges: dict[int, tuple]):
-    """How far each sorted suffix matches its neighbours from other documents, on both sides.
-
-    ``edges`` holds the first and last suffix of every sorted slice, so that
-    neighbours also meet across slices and across batches.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        names = ["key", "ahead", "behind", "id", "places"]
-        before = [edges[p][1] for p in sorted(edges) if p < part][-1:]
-        after = [edges[p][0] for p in sorted(edges) if p > part][:1]
-        waiting = None
-
-        def compare(batch: pa.RecordBatch, following: list) -> pa.RecordBatch:
-            rows = pa.Table.from_batches([*before, batch, *following]).combine_chunks()
-            key, ids = rows["key"].to_numpy(), rows["id"].to_numpy()
-            ahead = _word_rows(rows["ahead"].combine_chunks(), reach)
-            behind = _word_rows(rows["behind"].combine_chunks(), reach)
-            # The nearest rows of another document: those around a run of equal ids.
-            cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1], True])
-            run_of = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-            own = np.arange(len(before), len(before) + len(batch))
-            right, left = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
-            run = run_of[own]
-            for step in range(NEIGHBOURS):
-                for other in (cuts[np.maximum(run - step, 0)] - 1,
-                              cuts[np.minimum(run + step + 1, len(cuts) - 1)]):
-                    near = np.flatnonzero((other >= 0) & (other < len(ids)))
-                    near = near[key[own[near]] == key[other[near]]]
-                    mine, its = own[near], other[near]
-                    a, b = _common(ahead[mine], ahead[its]), _common(behind[mine], behind[its])
-                    long = a + b + head >= min_words
-                    right[near] = np.where(long, np.maximum(right[near], a), right[near])
-                    left[near] = np.where(long, np.maximum(left[near], b), left[near])
-            hit = np.flatnonzero(right + left + head >= min_words)
-            out = batch.take(pa.array(hit))
-            return pa.RecordBatch.from_arrays(
-                [*out.columns, pa.array(left[hit]), pa.array(right[hit])],
-                names=[*names, "left", "right"])
-
-        for batch in batches:
-            if not len(batch):
-                continue
-            if waiting is not None:
-                yield compare(waiting, [batch.slice(0, 1)])
-                before = [waiting.slice(len(waiting) - 1, 1)]
-            waiting = batch
-        if waiting is not None:
-            yield compare(waiting, after)
-    return run
-
-
-def _against_first(head: int, reach: int, min_words: int):
-    """How far each match goes in the document that keeps the passage; -1 where nothing is cut."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = {n: batch.column(n) for n in batch.schema.names}
-            right = _common(_word_rows(table["ahead"], reach), _word_rows(table["first_ahead"], reach))
-            left = _common(_word_rows(table["behind"], reach), _word_rows(table["first_behind"], reach))
-            cut = ((table["id"].to_numpy() != table["first_id"].to_numpy())
-                   & (left + right + head >= min_words))
-            yield pa.RecordBatch.from_arrays(
-                [*(table[n] for n in ("id", "first_id", "places", "left", "right")),
-                 pa.array(np.where(cut, left, -1)), pa.array(np.where(cut, right, -1))],
-                names=["id", "first_id", "places", "left", "right", "cut_left", "cut_right"])
-    return run
-
-
-def _joined_spans(head: int):
-    """The matches of each document as passages: overlapping and touching spans are one."""
+def _joined_spans(min_words: int):
+    """The shared windows of each document as passages: overlapping and touching ones are one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = batch.column("found")
-            match, places = found.flatten(), found.flatten().field("places")
-            spread = np.repeat(np.arange(len(match)), places.value_lengths())
-            row = np.repeat(np.arange(len(batch)), found.value_lengths())[spread]
-            place = places.flatten().to_numpy().astype(np.int64)
-            first_id = match.field("first_id").to_numpy()[spread]
-            for is_cut, before, after in ((False, "left", "right"), (True, "cut_left", "cut_right")):
-                before, after = (match.field(n).to_numpy()[spread] for n in (before, after))
-                start, end = place - before, place + head + after
-                order = np.lexsort((end, start, row))
-                order = order[before[order] >= 0]
+            row = np.repeat(np.arange(len(batch)), found.value_lengths())
+            place, first_id = (found.flatten().field(n).to_numpy() for n in ("place", "first_id"))
+            order = np.lexsort((place, row))
+            for is_cut in (False, True):
+                if is_cut:
+                    order = order[first_id[order] != batch.column("id").to_numpy()[row[order]]]
                 if not len(order):
                     continue
-                start, end = start[order], end[order]
-                # Each document has a range of its own, so one running maximum serves them all.
-                base = row[order] * (end.max() + 1)
-                reached = np.maximum.accumulate(base + end)
-                fresh = np.flatnonzero(np.r_[True, (base + start)[1:] > reached[:-1]])
+                at, start = row[order], place[order].astype(np.int64)
+                fresh = np.flatnonzero(np.r_[
+                    True, (at[1:] != at[:-1]) | (start[1:] > start[:-1] + min_words)])
+                last = np.r_[fresh[1:], len(order)] - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id").take(pa.array(row[order][fresh])), pa.array(start[fresh]),
-                    pa.array(np.maximum.reduceat(end, fresh)),
+                    batch.column("id").take(pa.array(at[fresh])), pa.array(start[fresh]),
+                    pa.array(start[last] + min_words),
                     pa.array(np.minimum.reduceat(first_id[order], fresh)),
                     pa.array(np.full(len(fresh), is_cut))],
                     names=["id", "start_word", "end_word", "first_id", "cut"])
@@ -278,39 +149,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     if min_words < WINDOW + GRAM:
         raise ValueError(f"min_words must be at least {WINDOW + GRAM}")
-    head, reach = min_words - WINDOW + 1, WINDOW - 1
+    head = min_words - WINDOW + 1
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).alias("text")).where("id is not null")
     keys = staged(texts.mapInArrow(_keys(head), "id long, key long"))
     shared = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low < high").select("key"))
     asked = keys.join(staged(shared), "key").groupBy("id").agg(F.collect_list("key").alias("keys"))
-    suffixes = staged(texts.join(staged(asked), "id").select("id", "text", "keys")
-                      .mapInArrow(_shared_suffixes(head, reach), SUFFIX))
-
-    order = ["key", "ahead", "behind", "id"]
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = checkpointed(suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order))
-    edges: dict[int, list] = {}
-    for row in ranked.mapInArrow(_edges, f"part int, {SUFFIX}").toArrow().to_batches():
-        for i in range(len(row)):
-            edges.setdefault(row.column(0)[i].as_py(), []).append(
-                row.slice(i, 1).drop_columns(["part"]))
-    matches = staged(ranked.mapInArrow(_neighbours(head, reach, min_words, edges),
-                                       f"{SUFFIX}, left long, right long"))
-    firsts = staged(matches.groupBy("key").agg(F.min(F.struct("id", "ahead", "behind")).alias("f"))
-                    .select("key", F.col("f.id").alias("first_id"),
-                            F.col("f.ahead").alias("first_ahead"),
-                            F.col("f.behind").alias("first_behind")))
-    compared = matches.join(firsts, "key").mapInArrow(
-        _against_first(head, reach, min_words),
-        "id long, first_id long, places array<int>, left long, right long, "
-        "cut_left long, cut_right long")
-    # A document has fewer matches than words.
-    found = F.struct("first_id", "places", "left", "right", "cut_left", "cut_right")
-    return (compared.groupBy("id").agg(F.collect_list(found).alias("found"))
-            .mapInArrow(_joined_spans(head), "id long, start_word long, end_word long, "
-                                             "first_id long, cut boolean")
+    windows = staged(texts.join(staged(asked), "id").select("id", "text", "keys")
+                     .mapInArrow(_windows(head, min_words), "window long, id long, place int"))
+    firsts = (windows.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+              .where("first_id < last_id").select("window", "first_id"))
+    # A document has fewer windows than words.
+    return (windows.join(staged(firsts), "window")
+            .groupBy("id").agg(F.collect_list(F.struct("place", "first_id")).alias("found"))
+            .mapInArrow(_joined_spans(min_words), "id long, start_word long, end_word long, "
+                                                  "first_id long, cut boolean")
             .withColumnRenamed("id", id_col))
 
 
