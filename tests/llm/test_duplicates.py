@@ -68,6 +68,15 @@ def test_each_shared_passage_has_a_keeper_of_its_own(spark):
     assert clean == {i: [] if i % 2 else t for i, t in enumerate(texts)}
 
 
+def test_passages_that_end_in_a_frequent_phrase(spark):
+    phrase = prose(30, 40)
+    texts = [prose(300 + i % 100, 14) + phrase + prose(500 + i, 40) for i in range(106)]
+    docs = spark.createDataFrame([(i, " ".join(t), "", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = repeated_passages(docs).where("not cut").collect()
+    assert {(r.doc_id, r.start_word, r.end_word, r.first_id) for r in found} == {
+        (i, 0, 54, i % 100) for i in (*range(6), *range(100, 106))}
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     assert near_duplicate_classes(none).count() == 0
