@@ -75,6 +75,20 @@ def test_license_places(docs):
     assert "apache-2.0" in [s.label for s in found[10].spans]  # despite the word that was put in
 
 
+def test_notices_need_their_words_in_order(spark):
+    notice = "licensed under cc by nc 4.0"
+    texts = ["CC BY 4.0 " * 3, f"{notice} {notice}", "licensed now under the cc by nc 4.0",
+             "4.0 nc by cc under licensed " * 9, "under cc by 4.0 licensed under " + "x " * 9 + "by nc 4.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.label, s.score) for s in r.spans if not s.exact]
+             for r in licenses.find_licenses(docs, notices=(
+                 licenses.Template("cc-by-nc", "licensed under cc by nc 4 0", 0.6),)).collect()}
+    assert found == {0: [], 1: [(0, "cc-by-nc", 1.0), (7, "cc-by-nc", 1.0)],
+                     2: [(2, "cc-by-nc", 4 / 6)], 3: [], 4: []}
+    labels = {s.label for r in licenses.find_licenses(docs.where("doc_id = 0")).collect() for s in r.spans}
+    assert labels == {"cc-by"}
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     assert quality_rules.ledger(none).count() == 0

@@ -5,8 +5,9 @@ differ. Every text gives all its rolling word pairs. A join on their hashes meet
 templates. A pair at word ``p`` of the text and ``t`` of a template votes for the diagonal
 ``p - t``: the place where the template would start. All pairs of an exact
 copy vote for one diagonal. Words added or lost inside a notice shift the rest to a
-neighbouring diagonal, so close diagonals of a notice are merged. A span counts
-when enough of the template voted for it.
+neighbouring diagonal. So where enough different pairs of a notice vote, the text is
+checked against it: pairs count once each, in the notice's order, and from one to
+the next the diagonal moves by a few words at most.
 
 All work is built-in Spark expressions. The texts' pairs stream past the templates, a fixed list
 of a few hundred rows that every task holds; only votes are shuffled, by document.
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.tables import read_table
@@ -52,7 +53,8 @@ NOTICES = (
     Template("bsd", "redistribution and use in source and binary forms with or without "
                     "modification are permitted provided that", 0.7),
 )
-SHIFT = 3  # words that a notice may gain or lose between two merged diagonals
+SHIFT = 3  # words that a notice may gain or lose between two of its pairs
+SPAN = "struct<start:bigint,length:int,score:double,exact:boolean,label:string>"
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -79,6 +81,39 @@ def _template_pairs(spark: SparkSession, templates: tuple[Template, ...]) -> Dat
             .select("template", "label", "length", "share", F.col("p.place").alias("t"), "p.pair"))
 
 
+def _notices(votes: Column, length: Column, share: Column, label: Column) -> Column:
+    """Places where enough of a notice's pairs follow each other, as :data:`SPAN` structs.
+
+    ``votes`` are sorted by place. Each extends the longest run of earlier votes that it can follow.
+    Of runs that overlap, the one with the best score counts.
+    """
+    def step(state: Column, vote: Column) -> Column:
+        at = vote["place"] - vote["t"]
+        before = F.filter(state["runs"], lambda r: (r["place"] < vote["place"]) & (r["t"] < vote["t"]) & (
+            F.abs(r["place"] - r["t"] - at) <= SHIFT))
+        best = F.array_max(F.transform(before, lambda r: F.struct(r["hits"], r["start"])))
+        run = F.struct(vote["place"].alias("place"), vote["t"].alias("t"),
+                       (F.coalesce(best["hits"], F.lit(0)) + 1).alias("hits"),
+                       F.coalesce(best["start"], at).alias("start"))
+        near = F.filter(state["runs"], lambda r: r["place"] >= vote["place"] - length - SHIFT)
+        return F.struct(F.concat(near, F.array(run)).alias("runs"), _with_run(state["spans"], run).alias("spans"))
+
+    def _with_run(spans: Column, run: Column) -> Column:
+        score = run["hits"] / (length - 1)
+        span = F.array(F.struct(
+            F.greatest(run["start"], F.lit(0)).cast("long").alias("start"), length.alias("length"),
+            score.alias("score"), F.lit(False).alias("exact"), label.alias("label")))
+        last = F.try_element_at(spans, F.lit(-1))
+        apart = F.coalesce(run["start"] >= last["start"] + length, F.lit(True))
+        return (F.when(score < share, spans).when(apart, F.concat(spans, span))
+                .when(score > last["score"], F.concat(F.slice(spans, 1, F.size(spans) - 1), span))
+                .otherwise(spans))
+
+    start = F.struct(F.array().cast("array<struct<place:int,t:int,hits:int,start:int>>").alias("runs"),
+                     F.array().cast(f"array<{SPAN}>").alias("spans"))
+    return F.aggregate(votes, start, step, lambda s: s["spans"])
+
+
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   names: tuple[Template, ...] = NAMES, notices: tuple[Template, ...] = NOTICES
                   ) -> DataFrame:
@@ -98,26 +133,24 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         _pairs(F.col("words"), F.col("n_words")), F.array().cast("array<struct<place:int,pair:bigint>>")
     ))), "n_words")
     votes = (pairs.join(templates, "pair", "left").where("template is not null or place < 0")
-             .select("id", "template", "label", "length", "share", (F.col("place") - F.col("t")).alias("at"),
+             .select("id", "template", "label", "length", "share", "place", "t",
                      F.when(F.col("place") < 0, F.col("n_words")).alias("n_words"))
              .repartition("id"))
-    diagonals = votes.groupBy("id", "template", "label", "length", "share", "at").agg(
-        F.count(F.lit(1)).alias("votes"), F.max("n_words").alias("n_words"))
-    along = Window.partitionBy("id", "template").orderBy("at")
-    merges = F.col("template") >= len(names)
-    apart = F.col("at") - F.lag("at").over(along) > F.when(merges, SHIFT).otherwise(0)
-    spans = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("new").over(along))
-             .groupBy("id", "template", "label", "length", "share", "span")
-             .agg(F.min("at").alias("start"), F.sum("votes").alias("votes"),
-                  F.max("n_words").alias("n_words"))
-             .withColumn("score", F.least(F.col("votes") / (F.col("length") - 1), F.lit(1.0))))
-    found = F.when(F.col("score") >= F.col("share"), F.struct(
-        F.greatest("start", F.lit(0)).cast("long").alias("start"), "length", "score",
-        (F.col("template") < len(names)).alias("exact"), "label"))
-    return spans.groupBy("id").agg(F.max("n_words").cast("long").alias("n_words"),
-                                   F.array_sort(F.collect_list(found)).alias("spans")
-                                   ).withColumnRenamed("id", id_col)
+    # The votes of a name by diagonal, those of a notice all together.
+    is_name = F.col("template") < len(names)
+    groups = votes.groupBy("id", "template", "label", "length", "share", F.when(
+        is_name, F.col("place") - F.col("t")).alias("at")).agg(
+        F.array_sort(F.collect_list(F.struct("place", "t"))).alias("votes"),
+        F.max("n_words").alias("n_words"))
+    score = F.size(F.array_distinct("votes.t")) / (F.col("length") - 1)
+    name = F.array(F.struct(F.col("at").cast("long").alias("start"), "length", score.alias("score"),
+                            F.lit(True).alias("exact"), "label"))
+    found = F.when(score >= F.col("share"), F.when(is_name, name).otherwise(
+        _notices(*(F.col(c) for c in ("votes", "length", "share", "label")))))
+    return (groups.withColumn("found", found).groupBy("id")
+            .agg(F.max("n_words").cast("long").alias("n_words"),
+                 F.array_sort(F.flatten(F.collect_list("found"))).alias("spans"))
+            .withColumnRenamed("id", id_col))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
