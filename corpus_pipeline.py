@@ -31,9 +31,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates, once even if its row is there repeatedly."""
     firsts = near_duplicate_classes(docs).where("class_id = doc_id").select("doc_id")
-    return docs.join(staged(firsts), "doc_id", "left_semi")
+    return docs.join(staged(firsts), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_copies
 from tidemark.llm.graph import components
 from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.repeated_passages import repeated_passages, without_repeats
+from tidemark.llm.secrets import without_secrets
 
 SCHEMA = "doc_id long, text string, id string, key int"
 
@@ -77,6 +79,16 @@ def test_passages_that_end_in_a_frequent_phrase(spark):
         (i, 0, 54, i % 100) for i in (*range(6), *range(100, 106))}
 
 
+def test_repeated_rows_do_not_multiply(spark):
+    text = " ".join(prose(40, 60)) + " password: madeup123"  # made up for this test
+    docs = spark.createDataFrame([(i, text, "", 1) for i in (0, 0, 1, 1)], SCHEMA)
+    assert [r.doc_id for r in keep_one_of_near_copies(spark, docs, "").collect()] == [0]
+    cut = sorted((r.doc_id, r.text) for r in without_repeats(docs).collect())
+    assert cut == [(0, text), (0, text), (1, ""), (1, "")]
+    masked = [r.text for r in without_secrets(docs, owner="id", repository="id").collect()]
+    assert len(masked) == 4 and all(t.endswith(" [SECRET]") for t in masked)
+
+
 def test_empty_tables(docs):
     none = docs.where(F.lit(False))
     assert near_duplicate_classes(none).count() == 0

@@ -190,13 +190,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     min_words: int = 50) -> DataFrame:
     """``docs`` with every shared passage left only in the first document that has it.
 
-    Other columns stay as they are. Texts without repeats are not touched.
+    Other columns stay as they are. Texts without repeats are not touched. A row that is there
+    repeatedly stays so.
     """
     cuts = staged(repeated_passages(docs, id_col, text_col, min_words).where("cut").groupBy(id_col)
                   .agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
                   .withColumnRenamed(id_col, "id"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    cut = texts.join(cuts, "id").mapInArrow(_cut_words, "id long, text string").select(
+    cut = texts.join(cuts, "id").dropDuplicates(["id"]).mapInArrow(_cut_words, "id long, text string").select(
         F.col("id").alias("_cut_id"), F.struct("text").alias("_cut"))
     joined = docs.join(staged(cut), F.col(id_col).cast("long") == F.col("_cut_id"), "left")
     whole = F.when(F.col("_cut").isNotNull(), F.col("_cut.text")).otherwise(docs[text_col])

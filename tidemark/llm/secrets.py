@@ -114,9 +114,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def without_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     mark: str = "[SECRET]", **options) -> DataFrame:
-    """``docs`` with every reported span replaced by ``mark``; overlapping spans give one mark."""
+    """``docs`` with every reported span replaced by ``mark``; overlapping spans give one mark.
+
+    A row that is there repeatedly stays so.
+    """
     spans = find_secrets(docs, id_col, text_col, **options).where("size(spans) > 0").select(
-        F.col(id_col).alias("_found_id"), F.col("spans").alias("_found"))
+        F.col(id_col).alias("_found_id"), F.col("spans").alias("_found")).dropDuplicates(["_found_id"])
     joined = docs.join(staged(spans), docs[id_col] == F.col("_found_id"), "left")
     text = F.col(text_col)
     first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
