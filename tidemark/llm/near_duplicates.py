@@ -1,13 +1,13 @@
-"""Near-duplicate documents: an n-gram Jaccard join through a MinHash LSH forest.
+"""Near-duplicate documents: an n-gram Jaccard join through MinHash LSH bands.
 
 Two texts are linked when their sets of ``n``-word shingles have a Jaccard
 similarity of at least ``threshold``.
 
 1. Exact copies (same words, whatever the case and spacing) fold into their first document.
 2. Each remaining text gets ``trees`` labels. A label is a path of MinHash values,
-   eight bits a level, so sorting labels as numbers sorts a prefix trie.
-3. Texts whose labels share a prefix in any tree are candidates. The prefix is
-   shortened from ``MAX_DEPTH`` levels until texts just at the threshold meet with
+   eight bits a level.
+3. Texts with an equal label in any tree are candidates. Labels have as many levels, up to
+   ``MAX_DEPTH``, as let texts just at the threshold meet with
    at least the target recall (:func:`prefix_levels`).
 4. Candidates form groups, and every pair of a group is verified on its exact
    shingle sets. Groups too large for one task are cut into blocks, and every pair of blocks
