@@ -63,6 +63,24 @@ def test_loose_secrets_need_an_owner(spark):
     assert clean[0] == f"key {copied} [SECRET]" and clean[1] == rows[1][1]
 
 
+def test_long_logins_and_whole_private_keys(spark):
+    # Made-up credentials.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(["MIIabc+/" * 8] * 900)
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    texts = {
+        f"a ://{'u' * 80}:{'p-' * 200}@host b": "a [SECRET]host b",
+        f'{{"k": "{begin}\\nMIIabc\\nMIIdef==\\n{end}\\n"}}': '{"k": "[SECRET]\\n"}',
+        f"a {begin}\n{headers}{body}\n{end} b": "a [SECRET] b",
+        f"a {begin}\n{headers}{body}": "a [SECRET]",
+        f"{begin}\nMIIabc\n{end} between {begin}\nMIIdef\n{end}": "[SECRET] between [SECRET]",
+    }
+    docs = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string")
+    clean = {r.doc_id: r.text for r in secrets.without_secrets(docs).collect()}
+    assert [clean[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_license_places(docs):
     found = {r.doc_id: r for r in licenses.find_licenses(docs).collect()}
     for i, text in enumerate(TEXTS):

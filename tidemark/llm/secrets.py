@@ -42,8 +42,11 @@ BY_OWNER = (
     Kind("service_key", r"(?:sk|pk|rk)_(?:live|test)_[A-Za-z0-9]{10,}|gh[pousr]_[A-Za-z0-9]{20,}"
                         r"|xox[abprs]-[A-Za-z0-9-]{10,}"),
     Kind("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Kind("url_login", r"://[^\s/:@]{1,64}:([^\s/:@]{6,64})@", 1),
-    Kind("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+"),
+    Kind("url_login", r"://[^\s/:@]+:([^\s/:@]{6,})@", 1),
+    # Up to the END line, whatever the lines between look like; without one, as far as key text goes.
+    Kind("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+                        r"|(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=\s]|\\+[nr])++)"),
 )
 _RANK = {kind.name: i for i, kind in enumerate((*CERTAIN, *BY_OWNER))}
 SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,value:string>"
