@@ -3,24 +3,20 @@
 Every value is a hash draw of (seed, row id, field), so the same seed gives
 the same rows whatever the partitioning, and nothing is built on the driver.
 Clients get ids 1..n, a name, an e-mail, a sign-up date in the three years
-before ``as_of`` and one of six countries. Purchases get ids 1..n, a client
+before ``as_of`` and one of the given countries. Purchases get ids 1..n, a client
 drawn uniformly among the generated clients, a date in the three years
-before ``as_of``, an amount uniform on 10.00..1000.00 and one of ten
-products. Values are text, as in a landed export.
+before ``as_of``, an amount uniform on 10.00..1000.00 and one of the
+given products. Values are text, as in a landed export.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Countries of generated clients.
-COUNTRIES = ("USA", "Canada", "UK", "Germany", "France", "Australia")
-# Products of generated purchases.
-PRODUCTS = ("Laptop", "Phone", "Tablet", "Headphones", "Monitor", "Keyboard", "Mouse", "Webcam",
-            "Speaker", "Charger")
 _FIRST = ("Ada", "Bo", "Cy", "Di", "Ed", "Flo", "Gil", "Hal", "Ida", "Jo", "Kit", "Lu")
 _LAST = ("Smith", "Martin", "Garcia", "Muller", "Dubois", "Rossi", "Silva", "Brown")
 _DAYS = 3 * 365
@@ -41,7 +37,7 @@ def _date(as_of: _dt.datetime, seed: int, field: str) -> Column:
     return F.date_format(F.date_add(start, _draw(seed, field, _DAYS).cast("int")), "yyyy-MM-dd")
 
 
-def generate_clients(spark: SparkSession, n: int, seed: int = 42,
+def generate_clients(spark: SparkSession, n: int, countries: Sequence[str], seed: int = 42,
                      as_of: _dt.datetime | None = None) -> DataFrame:
     """n client export rows (all text)."""
     as_of = as_of or _dt.datetime(2025, 1, 1)
@@ -52,10 +48,10 @@ def generate_clients(spark: SparkSession, n: int, seed: int = 42,
         F.concat(F.lower(first), F.lit("."), F.lower(last), F.col("id").cast("string"),
                  F.lit("@example.com")).alias("email"),
         _date(as_of, seed, "signup").alias("date_inscription"),
-        _pick(COUNTRIES, seed, "country").alias("country"))
+        _pick(countries, seed, "country").alias("country"))
 
 
-def generate_purchases(spark: SparkSession, n: int, n_clients: int, seed: int = 42,
+def generate_purchases(spark: SparkSession, n: int, n_clients: int, products: Sequence[str], seed: int = 42,
                        as_of: _dt.datetime | None = None) -> DataFrame:
     """n purchase export rows whose client ids are drawn from 1..n_clients."""
     as_of = as_of or _dt.datetime(2025, 1, 1)
@@ -65,4 +61,4 @@ def generate_purchases(spark: SparkSession, n: int, n_clients: int, seed: int =
         (_draw(seed, "client", n_clients) + 1).cast("string").alias("client_id"),
         _date(as_of, seed, "date").alias("date_purchase"),
         F.format_string("%.2f", cents / F.lit(100.0)).alias("amount"),
-        _pick(PRODUCTS, seed, "product").alias("product"))
+        _pick(products, seed, "product").alias("product"))
