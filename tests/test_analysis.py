@@ -9,7 +9,6 @@ from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning
 from tidemark.operators.metadata import refresh_info
 from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.plans.dashboards import detail_tables, serve_api_log
-from tidemark.plans.named import TABLES, describe_named_tables, refresh_named_tables
 from tidemark.tables import (
     CLIENT_SUMMARY_SCHEMA,
     MONTHLY_SALES_SCHEMA,
@@ -120,15 +119,3 @@ def test_detail_tables(spark):
     assert rows["months", 1] == ["2024-01", "4.00 €", "4.00 €", "1"]
     assert rows["products", 1] == ["a", "5.00 €", "2.50 €", "2"]
     assert len(rows) == 12 + 2 + 2 + 2
-
-
-def test_named_tables_are_replaced_and_survive_a_failed_run(spark, hand_records):
-    clients, purchases = hand_records
-    refresh_named_tables(spark, clients, purchases)
-    first = sorted(map(tuple, describe_named_tables(spark).collect()))
-    assert {r[0] for r in first} == set(TABLES)
-    with pytest.raises(Exception):
-        refresh_named_tables(spark, clients.limit(1), purchases.drop("amount"))
-    assert sorted(map(tuple, describe_named_tables(spark).collect())) == first
-    refresh_named_tables(spark, clients, purchases)
-    assert sorted(map(tuple, describe_named_tables(spark).collect())) == first

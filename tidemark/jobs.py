@@ -417,7 +417,7 @@ def dashboard_tables(spark, root) -> DataFrame:
 
 
 def refresh_named_tables(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Replace the silver and gold tables under their fixed names; returns what they hold."""
-    named.refresh_named_tables(spark, read_table(spark, root, "client_records"),
-                               read_table(spark, root, "purchase_records"), as_of)
+    """Write the silver and gold tables as a new version, switch their fixed names to it, and list what they hold."""
+    named.VersionedTables(spark).refresh(read_table(spark, root, "client_records"),
+                                         read_table(spark, root, "purchase_records"), as_of)
     return named.describe_named_tables(spark)
