@@ -49,26 +49,27 @@ def _summary(spark, n=60):
     return rows, spark.createDataFrame(rows, schema)
 
 
-@pytest.mark.parametrize("block_size", [1024, 4])
-def test_answer_client_pages_brute_force(spark, block_size):
+@pytest.mark.parametrize("block_size, stretch_size", [(1024, 4096), (4, 7), (1, 1)])
+def test_answer_client_pages_brute_force(spark, block_size, stretch_size):
     rows, summary = _summary(spark)
     # Made-up request log: filters with and without country and threshold.
     calls = [(1, "A", None, 5, 0), (2, None, 100.0, 10, 3), (3, "", 0.0, 100, 0),
              (4, "B", 2500.0, 3, 1), (5, "a", None, 0, 0), (6, None, None, 7, 1000),
-             (6, None, None, 7, 1000)]
+             (6, None, None, 7, 1000), (7, None, 100.0, 2**31 - 1, 3), (8, "A", None, 7, 2**31 - 1),
+             (9, None, 5000.5, 10, 0), (10, "B", None, 2**31 - 1, 2), (11, "C", None, 5, 0),
+             (12, None, 100.0, 10, 3), (13, None, -1.0, 4, 58), (14, None, float("nan"), 4, 0)]
+    calls += [(20 + i, None, float(rows[i][5]), 3, i % 9) for i in range(20)]  # totals that clients have
     log = spark.createDataFrame(
         [(c, None, "/clients", None, None, None, ctry, m, lim, skip, None)
          for c, ctry, m, lim, skip in calls],
         "call_id long, called_at timestamp_ntz, endpoint string, client_id string, "
         "product_name string, month string, country string, min_total double, page_limit int, "
         "page_skip int, top_n int")
-    got = sorted(tuple(r) for r in api.answer_client_pages(log, summary, block_size).collect())
+    got = sorted(tuple(r) for r in api.answer_client_pages(log, summary, block_size, stretch_size).collect())
     want = []
     for c, ctry, m, lim, skip in dict.fromkeys(calls):
         match = [r[0] for r in sorted(rows) if (not ctry or r[4] == ctry) and (m is None or r[5] >= m)]
-        for pos in range(skip + 1, skip + max(lim, 0) + 1):
-            if pos <= len(match):
-                want.append((c, pos, match[pos - 1]))
+        want += [(c, pos, match[pos - 1]) for pos in range(skip + 1, min(skip + lim, len(match)) + 1)]
     assert got == sorted(want)
 
 

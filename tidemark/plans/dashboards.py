@@ -139,21 +139,21 @@ def serve_api_log(api_calls: DataFrame, summary: DataFrame, products: DataFrame,
     def records(answers: DataFrame, position: Column) -> DataFrame:
         fields = [c for c in answers.columns if c not in ("call_id", "position", "rank", "found")]
         return answers.select("call_id", position.cast("long").alias("position"),
-                              F.to_json(F.struct(*fields)).alias("record"))
+                              F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"))
 
-    pages = api.answer_client_pages(served, summary)
-    pages = salted_join(pages, summary, "client_id", "inner", hot_keys(pages, "client_id"),
-                        F.col("call_id"))
+    # Whole client records for both listings; the best clients are in every answer.
+    listed = staged(api.answer_client_pages(served, summary).unionByName(
+        api.answer_top_client_calls(served, summary).select("call_id", F.col("rank").alias("position"), "client_id")))
+    listed = salted_join(listed, summary, "client_id", "inner", hot_keys(listed, "client_id"), F.col("call_id"))
     listings = [
-        records(pages, F.col("position")),
-        records(api.answer_top_client_calls(served, summary), F.col("rank")),
+        records(listed, F.col("position")),
         records(api.answer_country_stats_calls(served, reports.country_stats(summary)), F.col("position")),
         records(api.answer_product_listing(served, products), F.col("position")),
         records(api.answer_monthly_sales_calls(served, months), F.col("position")),
         records(api.answer_sales_summary_calls(served, reports.sales_summary(months)), F.lit(1)),
     ]
     lookups = [records(answers.where("found"), F.lit(1)) for answers in (
-        api.answer_client_lookups(served, summary), api.answer_product_lookups(served, products),
+        api.answer_client_lookups(served, summary, summary.columns), api.answer_product_lookups(served, products),
         api.answer_month_lookups(served, months), api.answer_refresh_info_calls(served, refresh_info(meta)))]
     answers = reduce(DataFrame.unionByName, listings + lookups)
     single = F.col("endpoint").isin(api.CLIENT_LOOKUP, api.PRODUCT_LOOKUP, api.MONTH_LOOKUP, api.REFRESH_INFO)
