@@ -46,6 +46,7 @@ from tidemark.functions.text import (
     is_valid_email,
     normalize_email,
     null_if_token,
+    parse_id,
     strip_text,
     timestamp_from_text,
 )
@@ -270,42 +271,47 @@ class ClientCleaning:
 _EXACT_BELOW = 1e24
 
 
-def tag_through_client_check(records: DataFrame, clean_clients: DataFrame,
-                             as_of: _dt.datetime = DEFAULT_AS_OF, batch: int = 0) -> DataFrame:
-    """Landed purchase lines tagged with the first failed rule among rules 1-5.
-
-    Rules 1 to 5 depend only on the row and the clean clients, so rows can be
-    tagged once, batch by batch (``batch`` numbers the landing batch). The
-    parsed rows are staged as Parquet in the shared folder; only those that
-    pass rules 1 to 4 take part in the join with the clients.
-    """
-    as_of_lit = ntz_literal(as_of)
-    lines = _purchase_lines(records, batch)
+def tag_lines(records: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF, batch: int = 0) -> DataFrame:
+    """Landed purchase lines tagged with the first failed rule among rules 1-4 (``batch`` numbers the landing batch)."""
     reason = (F.when(F.col("purchase_id").isNull() | F.col("client_id").isNull()
                      | ~F.col("_has_amount") | ~F.col("_has_date"), "null_critical")
               .when(F.col("date_purchase").isNull(), "invalid_date")
-              .when(F.col("date_purchase") > as_of_lit, "future_date")
+              .when(F.col("date_purchase") > ntz_literal(as_of), "future_date")
               .when(F.col("amount").isNull() | F.isnan("amount") | (F.col("amount") <= 0),
                     "invalid_amount"))
-    return recheck_clients(staged(lines.withColumn("reason", reason)), clean_clients)
+    return _purchase_lines(records, batch).withColumn("reason", reason)
+
+
+def tag_through_client_check(records: DataFrame, clean_clients: DataFrame,
+                             as_of: _dt.datetime = DEFAULT_AS_OF, batch: int = 0) -> DataFrame:
+    """Landed purchase lines tagged with the first failed rule among rules 1-5, written once in the shared folder.
+
+    Rules 1 to 5 depend only on the row and the clean clients, so rows can be tagged once, batch by batch.
+    Very frequent clients are found from the id column alone, before the lines are parsed.
+    """
+    ids = records.select(parse_id("client_id").alias("client_id"))
+    return recheck_clients(tag_lines(records, as_of, batch), clean_clients, hot_keys(ids, "client_id"))
+
 
+def recheck_clients(tagged: DataFrame, clean_clients: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Tagged lines with the client check (rule 5) done, or redone, against ``clean_clients``; written once.
 
-def recheck_clients(tagged: DataFrame, clean_clients: DataFrame) -> DataFrame:
-    """Tagged lines with the client check (rule 5) done, or redone, against ``clean_clients``."""
-    checked = F.coalesce(F.col("reason") == "invalid_client", F.lit(True))
-    known = clean_clients.select("client_id", F.lit(True).alias("_known"))
-    rows = tagged.where(checked)
-    again = salted_join(rows, known, "client_id", "left", hot_keys(rows, "client_id"), F.col(ROW_ID))
-    again = again.withColumn("reason", F.when(F.col("_known").isNull(), F.lit("invalid_client")))
-    return tagged.where(~checked).unionByName(staged(again.drop("_known")))
+    Lines that failed an earlier rule meet no client. ``hot`` lists very frequent clients, if known already.
+    """
+    to_check = F.coalesce(F.col("reason") == "invalid_client", F.lit(True))
+    rows = tagged.withColumn("_checked", F.when(to_check, F.col("client_id")))
+    known = clean_clients.select(F.col("client_id").alias("_checked"), F.lit(True).alias("_known"))
+    hot = hot_keys(rows, "_checked") if hot is None else hot
+    joined = salted_join(rows, known, "_checked", "left", hot, F.col(ROW_ID))
+    reason = F.when(F.col("_checked").isNull(), F.col("reason")).when(F.col("_known").isNull(), "invalid_client")
+    return staged(joined.withColumn("reason", reason).select(*tagged.columns))
 
 
 @dataclass
 class PurchaseCleaning:
     """Cleaning of landed purchase lines against the clean clients.
 
-    Building it stages the parsed rows and the rows tagged through the client
-    check, and computes the outlier fence, a single row that the rest of the
+    Building it stages the rows tagged through the client check, and computes the outlier fence, a single row that the rest of the
     plan uses as literals. Everything after that stays lazy; :meth:`keep_winners`
     stages the clean rows too, for callers that read them several times.
 

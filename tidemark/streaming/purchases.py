@@ -3,36 +3,30 @@
 Landed purchase files (Parquet, one row per landed line with the landing
 columns) are read as a file stream. Each micro-batch:
 
-1. appends its rows to the landing table under ``batch_id=<id>``, replacing
-   that folder if the batch is replayed, so a batch is landed exactly once;
-2. tags its rows with cleaning rules 1 to 5 (row-local once the clean
-   clients are fixed) and appends them to the tagged table the same way, so
-   each line is parsed and checked against the clients only once;
+1. lands its rows;
+2. tags them with cleaning rules 1 to 5 (row-local once the clean clients are
+   fixed), so each line is parsed and checked against the clients only once;
 3. applies the two global rules over all tagged rows (the outlier fence and
    the first arrival per purchase id) and writes silver purchases, monthly
-   sales, the client summary and the cleaning counters into folders of
-   that batch (``<table>/batch_id=<id>``);
-4. appends a commit record naming the batch; readers use the latest
-   committed batch, so a half-written batch is never read.
+   sales, the client summary and the cleaning counters.
 
 Step 3 covers all rows because a late line can move the fence or replace an
 earlier winner; it reads the compact tagged table, not the landed text.
-Progress (which files were processed) lives in the stream's checkpoint, so a
-stopped stream restarts where it left off.
+Progress (which files were processed) lives in the stream's checkpoint, and what a batch wrote in its
+:class:`~tidemark.streaming.batches.BatchLog`, so a stopped stream restarts where it left off.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import marts
 from tidemark.operators.cleaning import PurchaseCleaning, tag_through_client_check
+from tidemark.streaming.batches import BatchLog
 from tidemark.tables import DEFAULT_AS_OF, PURCHASE_FIELDS
 
 LANDED_PURCHASE_SCHEMA = T.StructType(
@@ -40,53 +34,34 @@ LANDED_PURCHASE_SCHEMA = T.StructType(
     + [T.StructField("src_file", T.StringType()), T.StructField("src_line", T.LongType()),
        T.StructField("landed_at", T.TimestampNTZType())])
 
-OUTPUTS = ("silver_purchases", "monthly_sales", "client_summary", "cleaning_stats")
-_COMMIT_SCHEMA = "batch_id bigint, outputs string"
-
-
-def _p(work: str, *parts: str) -> str:
-    return "/".join([work.rstrip("/"), *parts])
-
 
 def landed(spark: SparkSession, work: str) -> DataFrame:
     """The landing table: every landed row so far."""
-    return spark.read.schema(
-        T.StructType(LANDED_PURCHASE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    ).parquet(_p(work, "landing")).drop("batch_id")
+    return BatchLog(spark, work).every("landing")
 
 
 def latest_output(spark: SparkSession, work: str, name: str) -> DataFrame:
-    """The table ``name`` of the latest committed batch."""
-    commits = spark.read.schema(_COMMIT_SCHEMA).json(_p(work, "commits"))
-    last = commits.orderBy(F.desc("batch_id")).first()
-    return spark.read.parquet(json.loads(last["outputs"])[name])
+    """The table ``name`` of the latest finished batch."""
+    return BatchLog(spark, work).latest(name)
 
 
 def process_batch(work: str, clean_clients: DataFrame, as_of: _dt.datetime):
     """What to do with each micro-batch: land its lines, tag them, and refresh every table."""
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_p(work, "landing", f"batch_id={batch_id}"))
-        this = spark.read.schema(LANDED_PURCHASE_SCHEMA).parquet(
-            _p(work, "landing", f"batch_id={batch_id}"))
-        tag_through_client_check(this, clean_clients, as_of, batch=batch_id) \
-            .write.mode("overwrite").parquet(_p(work, "tagged", f"batch_id={batch_id}"))
-        tagged = spark.read.parquet(_p(work, "tagged")).drop("batch_id")
-        cleaning = PurchaseCleaning(None, None, as_of, tagged=tagged)
-        silver = cleaning.clean
-        tables = {
-            "silver_purchases": silver,
-            "monthly_sales": marts.monthly_sales(silver),
-            "client_summary": marts.client_summary(clean_clients, silver),
-            "cleaning_stats": cleaning.stats(),
-        }
-        outputs = {}
-        for name, frame in tables.items():
-            path = _p(work, name, f"batch_id={batch_id}")
-            frame.write.mode("overwrite").parquet(path)
-            outputs[name] = path
-        spark.createDataFrame([(batch_id, json.dumps(outputs))], _COMMIT_SCHEMA) \
-            .coalesce(1).write.mode("append").json(_p(work, "commits"))
+        log = BatchLog(spark, work)
+
+        def write(folder: str) -> None:
+            batch.write.parquet(f"{folder}/landing")
+            tag_through_client_check(spark.read.parquet(f"{folder}/landing"), clean_clients, as_of, batch=batch_id) \
+                .write.parquet(f"{folder}/tagged")
+            cleaning = PurchaseCleaning(None, None, as_of, tagged=log.every("tagged", folder)).keep_winners()
+            cleaning.clean.write.parquet(f"{folder}/silver_purchases")
+            marts.monthly_sales(cleaning.clean).write.parquet(f"{folder}/monthly_sales")
+            marts.client_summary(clean_clients, cleaning.clean).write.parquet(f"{folder}/client_summary")
+            cleaning.stats().write.parquet(f"{folder}/cleaning_stats")
+
+        log.once(batch_id, write)
     return process
 
 
@@ -104,5 +79,5 @@ def start_purchase_stream(spark: SparkSession, source: str, work: str,
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
     return (stream.writeStream.foreachBatch(process_batch(work, clean_clients, as_of))
-            .option("checkpointLocation", _p(work, "_progress"))
+            .option("checkpointLocation", f"{work}/_progress")
             .trigger(availableNow=True).start())
