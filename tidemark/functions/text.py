@@ -129,5 +129,6 @@ def month_key(c) -> Column:
 
 
 def format_timestamp(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Timestamp to text for CSV output."""
-    return F.date_format(_col(c), fmt)
+    """Date text in another form; text that is no valid date stays as it is."""
+    c = _col(c)
+    return F.coalesce(F.date_format(timestamp_from_text(strip_text(c)), fmt), c)
