@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.tables import read_table, staged
 
 
@@ -83,7 +84,7 @@ def _spans(text: Column, kind: Kind) -> Column:
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  owner: Column | str = "source", repository: Column | str = "source",
                  max_owners: int = 2, max_repositories: int = 3) -> DataFrame:
-    """``(id, certain, spans, copied)``: one row per row of ``docs``, ids being distinct.
+    """``(id, certain, spans, copied)``: one row per row of ``docs``; a repeated row counts once for all its copies.
 
     ``certain`` holds the spans of the kinds that are always reported, ``spans`` these and the
     owner-specific ones, each sorted by start and kind. ``copied`` counts the
@@ -106,13 +107,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    .groupBy("hash").agg(F.count_distinct("owner").alias("owners"),
                                         F.count_distinct("repository").alias("repositories")))
     common = (F.col("owners") > max_owners) | (F.col("repositories") > max_repositories)
-    judged = (seen.join(usage, "hash").withColumn("copied", common).groupBy("id").agg(
-        F.collect_list(F.when(~F.col("copied") & (F.col("span.rank") >= len(CERTAIN)), F.col("span")))
-        .alias("own"), F.count_if("copied").alias("copied")))
+    # A widely copied secret may hold a large part of all finds.
+    used = salted_join(seen, usage, "hash", "inner", hot_keys(seen, "hash"), F.col("id")).withColumn("copied", common)
+    judged = used.groupBy("id").agg(
+        F.collect_set(F.when(~F.col("copied") & (F.col("span.rank") >= len(CERTAIN)), F.col("span"))).alias("own"),
+        F.size(F.collect_set(F.when(F.col("copied"), F.struct("span.start", "span.rank")))).alias("copied"))
     return scanned.join(judged, "id", "left").select(
         F.col("id").alias(id_col), "certain",
         F.array_sort(F.concat("certain", F.coalesce("own", F.array().cast(f"array<{SPAN}>"))))
-        .alias("spans"), F.coalesce("copied", F.lit(0)).alias("copied"))
+        .alias("spans"), F.coalesce("copied", F.lit(0)).cast("long").alias("copied"))
 
 
 def without_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
