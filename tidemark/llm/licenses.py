@@ -45,6 +45,16 @@ NOTICES = (
     Template("gpl-2.0", "licensed under the gnu general public license version 2", 0.95),
     Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general "
                     "public license", 0.7),
+    Template("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general "
+                     "public license", 0.7),
+    Template("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general "
+                     "public license", 0.7),
+    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", 0.7),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or "
+                    "without fee is hereby granted", 0.7),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", 0.7),
+    Template("cc0", "the person who associated a work with this deed has dedicated the work to the public domain",
+             0.7),
     Template("cc-by-nc", "licensed under cc by nc 4 0", 0.8),
     Template("cc-by-sa", "licensed under cc by sa 4 0", 0.8),
     Template("cc-by", "licensed under a creative commons attribution 4 0 international license", 0.7),
@@ -117,10 +127,11 @@ def _notices(votes: Column, length: Column, share: Column, label: Column) -> Col
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   names: tuple[Template, ...] = NAMES, notices: tuple[Template, ...] = NOTICES
                   ) -> DataFrame:
-    """``(id, n_words, spans)``: one row per row of ``docs``, ids being distinct.
+    """``(id, n_words, spans)``: one row per row of ``docs``, also if a row is there repeatedly.
 
     ``spans`` holds ``(start, length, score, exact, label)`` for each name and notice found, in order.
-    ``score`` is the part of the template's pairs that is there. Texts that are null
+    ``score`` is the part of the template's pairs that is there. Where notices overlap, those with the best score
+    count, so a license is not taken for a sister with nearly the same words. Texts that are null
     or without words have no spans. Templates need two words or more.
     """
     templates = F.broadcast(_template_pairs(docs.sparkSession, names + notices))
@@ -141,16 +152,21 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     groups = votes.groupBy("id", "template", "label", "length", "share", F.when(
         is_name, F.col("place") - F.col("t")).alias("at")).agg(
         F.array_sort(F.collect_list(F.struct("place", "t"))).alias("votes"),
-        F.max("n_words").alias("n_words"))
+        F.max("n_words").alias("n_words"), F.count("n_words").alias("rows"))
     score = F.size(F.array_distinct("votes.t")) / (F.col("length") - 1)
     name = F.array(F.struct(F.col("at").cast("long").alias("start"), "length", score.alias("score"),
                             F.lit(True).alias("exact"), "label"))
     found = F.when(score >= F.col("share"), F.when(is_name, name).otherwise(
         _notices(*(F.col(c) for c in ("votes", "length", "share", "label")))))
-    return (groups.withColumn("found", found).groupBy("id")
-            .agg(F.max("n_words").cast("long").alias("n_words"),
-                 F.array_sort(F.flatten(F.collect_list("found"))).alias("spans"))
-            .withColumnRenamed("id", id_col))
+    texts = groups.withColumn("found", found).groupBy("id").agg(
+        F.max("n_words").cast("long").alias("n_words"), F.sum("rows").alias("rows"),
+        F.array_sort(F.flatten(F.collect_list("found"))).alias("all"))
+    notices_found = F.filter("all", lambda s: ~s["exact"])
+    best = F.filter("all", lambda s: s["exact"] | ~F.exists(notices_found, lambda other: (
+        other["score"] > s["score"]) & (other["start"] < s["start"] + s["length"]) & (
+        s["start"] < other["start"] + other["length"])))
+    return texts.select(F.col("id").alias(id_col), "n_words", best.alias("spans"),
+                        F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("col")
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
