@@ -61,11 +61,32 @@ def _tokens(url: Column) -> Column:
         tagged("path ", F.split(F.lower("path"), r"[^\p{L}\p{N}]+")), tagged("query ", keys)))
 
 
+def _together(labelled: DataFrame) -> DataFrame:
+    """``(token, item)``: ``item`` is the first of all tokens that occur in exactly the same rows as ``token``.
+
+    Tokens are compared by the number of their rows and two sums of the rows' hashes.
+    """
+    rows = labelled.select("tokens", F.monotonically_increasing_id().alias("row"))
+    seen = rows.select(F.explode("tokens").alias("token"), F.xxhash64("row").alias("a"),
+                       F.xxhash64("row", F.lit(1)).alias("b"))
+    known = seen.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+    firsts = known.groupBy("n", "a", "b").agg(F.min("token").alias("item"))
+    return known.join(firsts, ["n", "a", "b"]).select("token", "item")
+
+
+def _as_items(labelled: DataFrame, items: DataFrame) -> DataFrame:
+    """``(tokens, verdict)`` rows with one token for each item."""
+    rows = labelled.select("tokens", "verdict", F.monotonically_increasing_id().alias("row"))
+    return (rows.select("row", "verdict", F.explode_outer("tokens").alias("token")).join(items, "token", "left")
+            .groupBy("row", "verdict").agg(F.collect_set("item").alias("tokens")).select("tokens", "verdict"))
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.8) -> DataFrame:
     """``(tokens, verdict, confidence, support)`` mined from ``(tokens, verdict)`` rows.
 
-    ``support`` is the least part of the rows that holds a rule's tokens and verdict.
-    Its inverse bounds how many tokens, and so how many rules, can come out.
+    ``support`` is the least part of the rows that holds a rule's tokens and verdict. Every combination of
+    frequent tokens is looked at, so tokens that always occur together must be one item by now (:func:`judge_urls`
+    sees to it): otherwise a path of 30 words that many URLs share would give a billion combinations.
     """
     items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict "), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
@@ -85,7 +106,7 @@ def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                curated: tuple[HostRule, ...] = CURATED, default: str = "allow",
                max_labelled: int = MAX_LABELLED, support: float = 0.01, confidence: float = 0.8) -> DataFrame:
-    """``(id, host, path, rule, verdict, mined)``: one row per row of ``pages``, ids being distinct.
+    """``(id, host, path, rule, verdict, mined)``: one row per row of ``pages``; repeated rows are judged alike.
 
     ``rule`` is the curated rule that decided, ``mined`` the token rule. URLs that neither
     covers get ``default``. Null URLs and those without ``://`` have an empty host and path.
@@ -101,14 +122,17 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     known = staged(known.drop("url"))
     decided = known.where("curated is not null").select("tokens", "curated.verdict")
     part = min(1.0, max_labelled / max(decided.count(), 1))
-    rules = staged(mine_rules(decided.sample(part, seed=5) if part < 1 else decided, support, confidence)
+    decided = staged(decided.sample(part, seed=5) if part < 1 else decided)
+    items = staged(_together(decided))
+    # Tokens that always occur together are one item, and any of them stands for it.
+    rules = staged(mine_rules(_as_items(decided, items), support, confidence)
                    .withColumn("rule_id", F.xxhash64("tokens", "verdict")))
-    index = rules.select(F.explode("tokens").alias("token"), "rule_id", F.size("tokens").alias("needed"),
+    index = rules.select(F.explode("tokens").alias("item"), "rule_id", F.size("tokens").alias("needed"),
                          F.struct("confidence", "support", F.array_join("tokens", " + ").alias("mined"),
-                                  "verdict").alias("found"))
+                                  "verdict").alias("found")).join(items, "item")
     open_urls = known.where("curated is null").select("id", F.explode("tokens").alias("token"))
     best = (open_urls.join(index, "token").groupBy("id", "rule_id")
-            .agg(F.count(F.lit(1)).alias("held"), F.first("needed").alias("needed"),
+            .agg(F.count_distinct("item").alias("held"), F.first("needed").alias("needed"),
                  F.first("found").alias("found"))
             .where("held = needed").groupBy("id").agg(F.max("found").alias("found")))
     return known.join(best, "id", "left").select(
