@@ -96,6 +96,7 @@ def _verify(threshold: float):
     its shingles are counted, which gives its exact overlap with all others at once.
     """
     def run(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table["id"], return_index=True)[1])  # a repeated row is one text
         same = key[1].as_py() == key[2].as_py()
         ids, block = table["id"].to_numpy(), table["block"].to_numpy()
         sets = table["shingle_set"].combine_chunks()
@@ -132,7 +133,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ``class_id`` is the smallest id reached over links, ``copy_id`` the smallest id with
     exactly the same words, and ``n_links`` the number of different texts that are
     linked to this one. A document without any near duplicate is its own class.
-    Rows with a null id are left out; ids are expected to be distinct longs.
+    Rows with a null id are left out; ids are longs. A row that is there repeatedly gives the same
+    row as often, and does not link to itself.
     """
     levels = prefix_levels(threshold, trees, recall)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -171,7 +173,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                    .withColumnRenamed("id", "copy_id"))
     copies = (signed.select("id", "copy_a", "copy_b")
               .join(firsts.select("copy_a", "copy_b", "copy_id"), ["copy_a", "copy_b"])
-              .join(found, "copy_id", "left"))
+              .join(found, "copy_id", "left").dropDuplicates(["id"]))
     return (texts.select("id").where("id is not null").join(copies, "id", "left")
             .select(F.col("id").alias(id_col),
                     F.coalesce("component", "copy_id", "id").alias("class_id"),
