@@ -7,7 +7,7 @@ plane is closest first, until enough leaves are open. Leaves join queries with r
 the candidates are ranked by their exact inner products in double precision.
 
 Leaves that hold many rows, for instance copies of one vector, are cut into blocks, so no
-task holds more than about ``BLOCK_ROWS`` of them.
+task holds more than about ``BLOCK_ROWS`` of them. The queries of a leaf are cut likewise.
 """
 
 from __future__ import annotations
@@ -123,6 +123,8 @@ def _rank(count: int):
         names = ["query_id", "id", "score"]
         if not len(queries) or not len(rows):
             return pa.table([pa.array([], pa.int64())] * 2 + [pa.array([], pa.float64())], names=names)
+        # A repeated row asks and is found once.
+        queries, rows = (t.take(np.unique(t["id"], return_index=True)[1]) for t in (queries, rows))
         ids = rows["id"].to_numpy()
         vectors = _matrix(rows["vector"].combine_chunks())
         out = []
@@ -142,11 +144,11 @@ def _rank(count: int):
 
 
 def nearest(vectors: DataFrame, is_query: Column | str, id_col: str = "vec_id", vector_col: str = "embedding",
-            count: int = 20, trees: int = 10, leaf_share: float = 0.01, open_leaves: int = 160,
+            count: int = 20, trees: int = 4, leaf_share: float = 0.01, open_leaves: int = 116,
             sample_rows: int = SAMPLE_ROWS, seed: int = 11) -> DataFrame:
     """``(query_id, rank, id, score)``: up to ``count`` nearest other rows of each query row.
 
-    Ties go to the smaller id. Vectors that are null, zero, of another length than most,
+    Ties go to the smaller id. A row that is there repeatedly counts once. Vectors that are null, zero, of another length than most,
     or hold null or non-finite numbers take no part. ``leaf_share`` is the part of the rows
     that a leaf holds. More ``trees`` and ``open_leaves`` raise recall and cost.
     """
@@ -173,7 +175,11 @@ def nearest(vectors: DataFrame, is_query: Column | str, id_col: str = "vec_id",
         F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias("blocks")))
     rows = rows.join(sizes, ["tree", "leaf"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     asked = asked.join(sizes, ["tree", "leaf"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keys = ["tree", "leaf", "block"]
+    # Queries are cut too: each part of them meets every block of the leaf.
+    parts = max(1, round(usable.where("asks").count() * open_leaves * leaf_share / trees / BLOCK_ROWS))
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    keys = ["tree", "leaf", "block", "part"]
     found = (asked.select(*keys, "id", "vector").groupBy(*keys)
              .cogroup(rows.select(*keys, "id", "vector").groupBy(*keys))
              .applyInArrow(_rank(count), "query_id long, id long, score double"))
