@@ -2,12 +2,12 @@
 
 Two documents share a passage when they share all its windows of ``min_words`` words, so
 windows that occur in several documents give every passage whole. Most windows are never
-looked up, because a sparse suffix array rules them out first. It keeps the suffixes that start
-at minimisers: positions whose word n-gram has the least hash of some run
+looked up, because a few words at content-selected places rule them out first. These places
+are minimisers: positions whose word n-gram has the least hash of some run
 of ``WINDOW`` n-grams. The choice depends on content alone, so two copies of a passage
-keep the same suffixes.
+keep the same places.
 
-1. Each kept suffix is known by a hash of its first words. A suffix whose
+1. The suffix at each place is known by a hash of its first words. A suffix whose
    first words occur in one document only can't lie in a shared passage.
 2. The first ``WINDOW`` n-grams of a window of ``min_words`` words have a least one, and the suffix
    there has its first words inside the window. Only windows where these occur in several
