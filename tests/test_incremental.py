@@ -1,14 +1,18 @@
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tidemark import jobs
-from tidemark.operators.cleaning import ClientCleaning, clean_purchases
+from tidemark.operators import marts
+from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, clean_purchases
 from tidemark.plans.incremental import merge_new_purchase_files
-from tidemark.streaming.purchases import latest_output, start_purchase_stream
-from tidemark.tables import read_table
+from tidemark.streaming import purchases as stream
+from tidemark.streaming.purchases import start_purchase_stream
+from tidemark.streaming.batches import BatchLog
+from tidemark.tables import CLIENTS_SCHEMA, read_table
 
 
 def _root(data_dir):
@@ -58,8 +62,29 @@ def test_stream_in_waves_equals_batch(spark, data_dir):
         records.where((year >= lo) & (year <= hi)).write.parquet(f"{source}/wave={i}")
         # Each wave is processed by a fresh start that resumes from saved progress.
         start_purchase_stream(spark, f"{source}/wave=*", work, clients).awaitTermination()
-    got = latest_output(spark, work, "silver_purchases")
+    got = stream.silver_purchases(spark, work)
     want = jobs.clean_purchases(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    stats = latest_output(spark, work, "cleaning_stats").first()
+    stats = stream.cleaning_stats(spark, work).first()
     assert stats == jobs.purchases_cleaning_stats(spark, root).first()
+
+
+def test_running_state_follows_a_moving_fence_and_late_lines(spark, tmp_path):
+    """Made-up lines: amounts grow tenfold, so the fence moves over old ones, and ids return with earlier arrivals."""
+    draw = random.Random(5)
+    clients = spark.createDataFrame([(i, f"n{i}", f"n{i}@x.org", None, "FR") for i in range(6)], CLIENTS_SCHEMA)
+    waves = []
+    for wave, scale in enumerate((1, 10, 3)):
+        waves.append([(str(draw.randrange(60)), str(draw.randrange(8)), f"2024-0{draw.randrange(1, 7)}-05",
+                       str(draw.choice([1, 2, 3, 4, 50]) * scale), "Mouse", f"w{wave}", line,
+                       dt.datetime(2024, 7, draw.randrange(1, 28))) for line in range(70)])
+    for wave in range(3):
+        spark.createDataFrame(waves[wave], stream.LANDED_PURCHASE_SCHEMA).write.parquet(f"{tmp_path}/in/wave={wave}")
+        start_purchase_stream(spark, f"{tmp_path}/in/wave=*", f"{tmp_path}/work", clients).awaitTermination()
+        batch = PurchaseCleaning(spark.createDataFrame(sum(waves[:wave + 1], []), stream.LANDED_PURCHASE_SCHEMA), clients)
+        for got, want in ((stream.silver_purchases, batch.clean), (stream.cleaning_stats, batch.stats()),
+                          (stream.monthly_sales, marts.monthly_sales(batch.clean)),
+                          (stream.client_summary, marts.client_summary(clients, batch.clean))):
+            assert sorted(map(str, got(spark, f"{tmp_path}/work").collect())) == sorted(map(str, want.collect()))
+    signs = [r.sign for r in BatchLog(spark, f"{tmp_path}/work").every("changes").collect()]
+    assert signs.count(-1) > 5

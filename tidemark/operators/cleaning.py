@@ -191,7 +191,11 @@ def _counts(tagged: DataFrame, clean: DataFrame, reasons: tuple[str, ...]) -> Da
     passing = F.count_if(r == "").alias("_passing")
     final = F.count_if(r == KEPT).alias("final_rows")
     per = [F.count_if(r == x).alias(x) for x in reasons if x != "duplicate"]
-    out = rows.agg(initial, *per, passing, final)
+    return named_counters(rows.agg(initial, *per, passing, final), reasons)
+
+
+def named_counters(out: DataFrame, reasons: tuple[str, ...]) -> DataFrame:
+    """The counter row from one of ``initial_rows``, each reason, ``_passing`` and ``final_rows``."""
     names = {x: f"removed_{_counter_name(x)}" for x in reasons}
     cols = [F.col("initial_rows")]
     for x in reasons:

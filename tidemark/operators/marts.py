@@ -25,7 +25,12 @@ def client_purchase_stats(purchases: DataFrame) -> DataFrame:
         F.min("date_purchase").alias("premier_achat"),
         F.max("date_purchase").alias("dernier_achat"),
     )
-    return agg.select(
+    return rounded_stats(agg)
+
+
+def rounded_stats(totals: DataFrame) -> DataFrame:
+    """Client measures from the exact sum (``_sum``), count and dates of each client."""
+    return totals.select(
         "client_id",
         round_money("_sum").alias("total_achats"),
         mean_half_up("_sum", "nb_achats").alias("panier_moyen"),
@@ -34,7 +39,11 @@ def client_purchase_stats(purchases: DataFrame) -> DataFrame:
 
 def client_summary(clients: DataFrame, purchases: DataFrame) -> DataFrame:
     """Every clean client with its purchase measures; no purchases gives 0s and null dates."""
-    stats = client_purchase_stats(purchases)
+    return with_stats(clients, client_purchase_stats(purchases))
+
+
+def with_stats(clients: DataFrame, stats: DataFrame) -> DataFrame:
+    """Every client with its measures, where it has any."""
     joined = clients.join(stats, "client_id", "left")
     return joined.select(
         "client_id", "name", "email", "date_inscription", "country",

@@ -45,16 +45,25 @@ def _bucket(v: Column, per_log: int) -> Column:
     return (F.when(v > 0, pos).when(v < 0, -pos).otherwise(F.lit(0))).cast("long")
 
 
+def count_values(df: DataFrame, col: str) -> DataFrame:
+    """``(v, c)``: how often each value occurs, without nulls and NaN. Counts of several tables add up."""
+    v = F.col(col).cast("double")
+    vals = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    return vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
                     per_log: int = LOG_BUCKETS) -> DataFrame:
     """One row: ``n`` and ``q0, q1, ...`` for ``probs``, linearly interpolated.
 
     Nulls and NaN are ignored. With no values, every quantile is null.
     """
-    v = F.col(col).cast("double")
-    vals = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    dist = staged(vals.groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    dist = dist.withColumn("b", _bucket(F.col("v"), per_log))
+    return counted_quantiles(staged(count_values(df, col)), probs, per_log)
+
+
+def counted_quantiles(counts: DataFrame, probs: Sequence[float], per_log: int = LOG_BUCKETS) -> DataFrame:
+    """:func:`exact_quantiles` of values that :func:`count_values` has counted."""
+    dist = counts.withColumn("b", _bucket(F.col("v"), per_log))
 
     per_bucket = dist.groupBy("b").agg(F.sum("c").alias("bc"))
     # Rank offsets per bucket: a window over the small bucket table only.
@@ -127,6 +136,11 @@ def exact_fence(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
     return iqr_fence(exact_quantiles(df, col, (0.25, 0.75)), k)
 
 
+def counted_fence(counts: DataFrame, k: float = 3.0) -> DataFrame:
+    """The same fence from the counts of :func:`count_values`."""
+    return iqr_fence(counted_quantiles(counts, (0.25, 0.75)), k)
+
+
 def approx_fence(df: DataFrame, col: str, k: float = 3.0, accuracy: int = 10_000) -> DataFrame:
     """The same fence from sketch quartiles (rank error ``n / accuracy``)."""
     return iqr_fence(approx_quantiles(df, col, (0.25, 0.75), accuracy), k)

@@ -1,18 +1,20 @@
 """Continuous landing and cleaning of purchase files with Structured Streaming.
 
-Landed purchase files (Parquet, one row per landed line with the landing
-columns) are read as a file stream. Each micro-batch:
-
-1. lands its rows;
-2. tags them with cleaning rules 1 to 5 (row-local once the clean clients are
-   fixed), so each line is parsed and checked against the clients only once;
-3. applies the two global rules over all tagged rows (the outlier fence and
-   the first arrival per purchase id) and writes silver purchases, monthly
-   sales, the client summary and the cleaning counters.
-
-Step 3 covers all rows because a late line can move the fence or replace an
-earlier winner; it reads the compact tagged table, not the landed text.
-Progress (which files were processed) lives in the stream's checkpoint, and what a batch wrote in its
+Landed purchase files (Parquet, one row per landed line with the landing columns) are read as a file stream. A
+line is parsed and checked against the clients once, in the micro-batch that it lands in. The two other rules look at
+all lines so far: a new line can move the outlier fence or arrive before the line that held its purchase id. Running
+state keeps their cost near that of the batch:
+
+* ``amounts`` counts the lines of every distinct amount. The counts of a batch are added to it, and the fence
+  follows from it alone.
+* ``candidates`` holds the lines that may be kept now or later. Of the lines of a batch with the same purchase id
+  and amount only the first can be. They are sorted by id, so a look-up skips most of what lies outside
+  the ids asked for.
+* Only the ids of new lines, and of lines with an amount that the fence has just moved over, can change their
+  purchase. ``changes`` lists the purchases that these ids lose (``sign`` -1) and gain (+1).
+
+Silver purchases, monthly sales, the client summary and the cleaning counters are sums over these changes. Progress
+(which files were processed) lives in the stream's checkpoint, and what a batch wrote in its
 :class:`~tidemark.streaming.batches.BatchLog`, so a stopped stream restarts where it left off.
 """
 
@@ -20,51 +22,157 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.money import as_money, mean_half_up, round_money
+from tidemark.functions.text import month_key
 from tidemark.operators import marts
-from tidemark.operators.cleaning import PurchaseCleaning, tag_through_client_check
+from tidemark.operators.cleaning import (
+    BATCH,
+    PURCHASE_COLUMNS,
+    PURCHASE_REASONS,
+    ROW_ID,
+    ROW_KEY,
+    named_counters,
+    tag_through_client_check,
+)
+from tidemark.operators.quantiles import count_values, counted_fence
 from tidemark.streaming.batches import BatchLog
-from tidemark.tables import DEFAULT_AS_OF, PURCHASE_FIELDS
+from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, PURCHASE_FIELDS, staged
 
 LANDED_PURCHASE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in PURCHASE_FIELDS]
     + [T.StructField("src_file", T.StringType()), T.StructField("src_line", T.LongType()),
        T.StructField("landed_at", T.TimestampNTZType())])
 
-
-def landed(spark: SparkSession, work: str) -> DataFrame:
-    """The landing table: every landed row so far."""
-    return BatchLog(spark, work).every("landing")
-
-
-def latest_output(spark: SparkSession, work: str, name: str) -> DataFrame:
-    """The table ``name`` of the latest finished batch."""
-    return BatchLog(spark, work).latest(name)
+_LINE = (*ARRIVAL, *ROW_KEY, "client_id", "date_purchase", "product")
+
+
+def _inside(fence: Row | None) -> Column:
+    """Whether an amount lies within the fence; without amounts there is no fence."""
+    if fence is None or fence.lower is None:
+        return F.lit(True)
+    return F.col("amount").between(fence.lower, fence.upper)
+
+
+def _moved_over(before: Row, after: Row, amount: str) -> Column:
+    """Amounts between the old and the new place of either end of the fence."""
+    if before.lower is None:
+        return F.lit(False)
+    a = F.col(amount)
+    return (((a >= min(before.lower, after.lower)) & (a < max(before.lower, after.lower)))
+            | ((a > min(before.upper, after.upper)) & (a <= max(before.upper, after.upper))))
+
+
+def _changes(log: BatchLog, folder: str, batch_id: int, before: Row | None, after: Row) -> DataFrame:
+    """Purchases that a batch takes out (``sign`` -1) and puts in (+1)."""
+    candidates = log.every("candidates", folder)
+    ids = log.spark.read.parquet(f"{folder}/candidates").select("purchase_id")
+    # Most moves of the fence pass over no amount at all, which the small table of amounts tells.
+    if before is not None and not log.latest("amounts").where(_moved_over(before, after, "v")).isEmpty():
+        ids = ids.unionByName(log.every("candidates").where(_moved_over(before, after, "amount"))
+                              .select("purchase_id"))
+    ids = staged(ids.distinct())
+    low, high = ids.agg(F.min("purchase_id"), F.max("purchase_id")).first()
+    line = F.struct(*_LINE, "amount")
+    found = (candidates.where(F.col("purchase_id").between(low, high)).join(ids, "purchase_id", "left_semi")
+             .groupBy("purchase_id").agg(
+                 F.min(F.when(_inside(before) & (F.col(BATCH) != batch_id), line)).alias("old"),
+                 F.min(F.when(_inside(after), line)).alias("new"))
+             .where(~F.col("old").eqNullSafe(F.col("new"))))
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("line")),
+                     F.struct(F.lit(1).alias("sign"), F.col("new").alias("line")))
+    return (found.select("purchase_id", F.explode(signed).alias("c")).where("c.line is not null")
+            .select("purchase_id", "c.sign", "c.line.*").select("sign", *PURCHASE_COLUMNS))
 
 
 def process_batch(work: str, clean_clients: DataFrame, as_of: _dt.datetime):
-    """What to do with each micro-batch: land its lines, tag them, and refresh every table."""
+    """What to do with each micro-batch: land its lines, tag them, and note what they change."""
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         log = BatchLog(spark, work)
 
         def write(folder: str) -> None:
-            batch.write.parquet(f"{folder}/landing")
-            tag_through_client_check(spark.read.parquet(f"{folder}/landing"), clean_clients, as_of, batch=batch_id) \
-                .write.parquet(f"{folder}/tagged")
-            cleaning = PurchaseCleaning(None, None, as_of, tagged=log.every("tagged", folder)).keep_winners()
-            cleaning.clean.write.parquet(f"{folder}/silver_purchases")
-            marts.monthly_sales(cleaning.clean).write.parquet(f"{folder}/monthly_sales")
-            marts.client_summary(clean_clients, cleaning.clean).write.parquet(f"{folder}/client_summary")
-            cleaning.stats().write.parquet(f"{folder}/cleaning_stats")
+            def kept(df: DataFrame, table: str) -> DataFrame:
+                df.write.parquet(f"{folder}/{table}")
+                return spark.read.parquet(f"{folder}/{table}")
+
+            started = bool(log.folders())
+            if not started:
+                kept(clean_clients, "clients")
+            tagged = tag_through_client_check(kept(batch, "landing"), clean_clients, as_of, batch=batch_id)
+            kept(tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("n")), "reasons")
+            passing = tagged.where("reason is null")
+            first = passing.groupBy("purchase_id", "amount").agg(F.min(F.struct(*_LINE)).alias("line"))
+            kept(first.select("purchase_id", "amount", "line.*").repartitionByRange("purchase_id", ROW_ID)
+                 .sortWithinPartitions("purchase_id"), "candidates")
+            amounts = count_values(passing, "amount")
+            if started:
+                amounts = amounts.unionByName(log.latest("amounts")).groupBy("v").agg(F.sum("c").alias("c"))
+            after = kept(counted_fence(kept(amounts, "amounts")), "fence").first()
+            before = log.latest("fence").first() if started else None
+            changes = kept(_changes(log, folder, batch_id, before, after), "changes")
+            money = F.when(F.col("sign") < 0, -as_money("amount")).otherwise(as_money("amount"))
+            totals = F.sum(money).alias("_sum"), F.sum("sign").alias("_n")
+            kept(changes.groupBy(month_key("date_purchase").alias("mois")).agg(*totals), "month_changes")
+            kept(changes.groupBy("client_id", "date_purchase").agg(*totals), "client_changes")
 
         log.once(batch_id, write)
     return process
 
 
+def landed(spark: SparkSession, work: str) -> DataFrame:
+    """The landing table: every landed row so far."""
+    return BatchLog(spark, work).every("landing")
+
+
+def _summed(log: BatchLog, table: str, *keys: str) -> DataFrame:
+    """Totals over the changes of all batches, where purchases are left."""
+    return log.every(table).groupBy(*keys).agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")).where("_n > 0")
+
+
+def silver_purchases(spark: SparkSession, work: str) -> DataFrame:
+    """Clean purchases as of the last finished batch."""
+    return (BatchLog(spark, work).every("changes").groupBy(*PURCHASE_COLUMNS)
+            .agg(F.sum("sign").alias("n")).where("n > 0").drop("n"))
+
+
+def monthly_sales(spark: SparkSession, work: str) -> DataFrame:
+    """Revenue, mean basket and count per month as of the last finished batch, oldest month first."""
+    months = _summed(BatchLog(spark, work), "month_changes", "mois")
+    return months.select("mois", round_money("_sum").alias("chiffre_affaires"),
+                         mean_half_up("_sum", "_n").alias("panier_moyen"), F.col("_n").alias("nb_achats")).orderBy("mois")
+
+
+def client_summary(spark: SparkSession, work: str) -> DataFrame:
+    """Every clean client with its purchases as of the last finished batch."""
+    log = BatchLog(spark, work)
+    stats = (_summed(log, "client_changes", "client_id", "date_purchase").groupBy("client_id").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("nb_achats"),
+        F.min("date_purchase").alias("premier_achat"), F.max("date_purchase").alias("dernier_achat")))
+    return marts.with_stats(spark.read.parquet(f"{log.folders()[0]}/clients"), marts.rounded_stats(stats))
+
+
+def cleaning_stats(spark: SparkSession, work: str) -> DataFrame:
+    """Lines removed by each rule as of the last finished batch."""
+    log = BatchLog(spark, work)
+    outside = log.latest("amounts").select(F.col("v").alias("amount"), "c").where(~_inside(log.latest("fence").first()))
+    rows = (log.every("reasons").select(F.coalesce("reason", F.lit("passed")).alias("r"), "n")
+            .unionByName(outside.select(F.lit("outlier").alias("r"), F.col("c").alias("n")))
+            .unionByName(log.every("month_changes").select(F.lit("kept").alias("r"), F.col("_n").alias("n"))))
+
+    def lines(*reasons: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("r").isin(*reasons), F.col("n"))), F.lit(0))
+
+    by_line = [r for r in PURCHASE_REASONS if r not in ("outlier", "duplicate")]
+    return named_counters(rows.agg(
+        lines("passed", *by_line).alias("initial_rows"), *[lines(r).alias(r) for r in (*by_line, "outlier")],
+        (lines("passed") - lines("outlier")).alias("_passing"), lines("kept").alias("final_rows")), PURCHASE_REASONS)
+
+
 def start_purchase_stream(spark: SparkSession, source: str, work: str,
                           clean_clients: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,
                           files_per_batch: int | None = None) -> StreamingQuery:
