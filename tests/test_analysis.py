@@ -1,11 +1,14 @@
 import datetime as dt
+import random
 
 import pytest
+from conftest import CLIENT_SCHEMA, PURCHASE_SCHEMA
 from pyspark.sql import functions as F
 
 from tidemark.operators import api
-from tidemark.operators.analysis import client_cohorts, sales_cube
+from tidemark.operators.analysis import also_bought, client_cohorts, sales_cube
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning
+from tidemark.operators.identities import merge_identities
 from tidemark.operators.metadata import refresh_info
 from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.plans.dashboards import detail_tables, serve_api_log
@@ -50,6 +53,33 @@ def test_sales_cube(sales):
     assert len(levels) == 8 and set(levels.values()) == {5}
 
 
+def test_also_bought_equals_brute_force(spark):
+    draw = random.Random(3)
+    bought = [(draw.randrange(40), draw.choice("abcdefgh")) for _ in range(90)] + [(99, p) for p in "abcdefghi"]
+    buyers = {p: {c for c, q in bought if q == p} for _, p in bought}
+    want = []
+    for p, own in buyers.items():
+        ranked = sorted((-len(own & b), -len(b), q) for q, b in buyers.items() if q != p and own & b)[:3]
+        want += [(p, i + 1, q, -s, -s / len(own)) for i, (s, _, q) in enumerate(ranked)]
+    alone = [(100, "z")]  # a product without partners has no row
+    got = also_bought(spark.createDataFrame(bought + alone, "client_id long, product string"), 3)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_ids_that_share_emails_are_one_person(spark):
+    """Made-up clients: 5, 1 and 3 are linked by a chain of e-mails, and 1, whose first e-mail is 5's, is no clean client."""
+    day = dt.datetime(2024, 5, 1)
+    clients = [("5", "a@x.org"), ("1", "A@x.org"), ("1", "b@x.org"), ("3", "b@x.org"), ("7", "c@x.org"), ("8", "bad"),
+               ("5", "a@x.org")]
+    landed = spark.createDataFrame([(i, "n", e, "2023-01-01", "FR", "c", line, day)
+                                    for line, (i, e) in enumerate(clients)], CLIENT_SCHEMA)
+    bought = [("5", "10"), ("1", "20.25"), ("3", "5"), ("3", "6"), ("8", "9"), ("3", "90000")]
+    lines = spark.createDataFrame([(str(line), i, "2024-01-01", a, "m", "p", line, day)
+                                   for line, (i, a) in enumerate(bought)], PURCHASE_SCHEMA)
+    got = merge_identities(landed, lines).orderBy("client_id").collect()
+    assert list(map(tuple, got)) == [(5, [1, 3, 5], 41.25, 4, 1), (7, [7], 0.0, 0, 0)]
+
+
 def test_salted_join_equals_plain_join(spark):
     rows = spark.range(20000).select("id", F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 100 == 1, None)
                                      .otherwise(F.col("id") % 500).alias("k"))

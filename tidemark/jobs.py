@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import analysis, api, marts, metadata, quality, reports
+from tidemark.operators import analysis, api, identities, marts, metadata, quality, reports
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, typed_purchase_lines
 from tidemark.plans import dashboards, incremental, named, refresh
 from tidemark.sources import files
@@ -222,6 +222,15 @@ def sales_cube(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return analysis.sales_cube(c.clients.clean, c.purchases.clean)
 
 
+def also_bought(spark, root, n: int = 10, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return analysis.also_bought(curated(spark, root, as_of).purchases.clean, n)
+
+
+def merge_client_identities(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return identities.merge_identities(read_table(spark, root, "client_records"),
+                                       read_table(spark, root, "purchase_records"), as_of)
+
+
 # ------------------------------------------------------------- quality
 
 

@@ -1,4 +1,4 @@
-"""Deeper cuts of the clean purchases: client retention and a sales cube."""
+"""Deeper cuts of the clean purchases: client retention, a sales cube and products bought together."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.money import mean_half_up, money_sum, round_money
 from tidemark.functions.text import month_key
+from tidemark.tables import staged
 
+LARGEST = 4  # baskets whose products are not paired
 CUBE_COLUMNS = ("country", "product", "mois")
 
 
@@ -56,3 +58,48 @@ def sales_cube(clients: DataFrame, purchases: DataFrame) -> DataFrame:
         *[F.when(F.col(f"_all_{c}") == 1, "").otherwise(F.col(c)).alias(c) for c in CUBE_COLUMNS],
         round_money("_ca").alias("chiffre_affaires"),
         mean_half_up("_ca", "nb_achats").alias("panier_moyen"), "nb_achats", "nb_clients")
+
+
+def also_bought(purchases: DataFrame, n: int = 10) -> DataFrame:
+    """For each product, the ``n`` others that most of its buyers also bought, best first.
+
+    Clients with exactly the same set of products count together as one basket with a weight. The ``LARGEST`` baskets may
+    hold nearly every product, so their products are never paired: each product notes in ``mask`` which of them hold it,
+    which tells how many of their clients two products share. A partner from these baskets alone can only be among the
+    best ``n`` if it is among the best for the product's mask, and there are few masks.
+    """
+    bought = purchases.select("client_id", "product").distinct()
+    baskets = staged(bought.groupBy("client_id").agg(F.sort_array(F.collect_list("product")).alias("products"))
+                     .groupBy("products").agg(F.count(F.lit(1)).alias("clients"))
+                     .withColumn("basket", F.monotonically_increasing_id()))
+    largest = (baskets.select("basket", "clients", F.size("products").alias("size"))
+               .orderBy(F.desc("size"), "basket").limit(LARGEST).collect())
+    bit = F.lit(0)
+    for i, b in enumerate(largest):
+        bit = F.when(F.col("basket") == b.basket, 1 << i).otherwise(bit)
+
+    def in_both(mask: Column, other: Column) -> Column:
+        return sum((F.when(mask.bitwiseAND(other).bitwiseAND(F.lit(1 << i)) > 0, b.clients).otherwise(0)
+                    for i, b in enumerate(largest)), F.lit(0).cast("long"))
+
+    rows = baskets.withColumn("bit", bit)
+    products = staged(rows.select("clients", "bit", F.explode("products").alias("product")).groupBy("product")
+                      .agg(F.sum("clients").alias("buyers"), F.sum("bit").cast("int").alias("mask")))
+    others = products.withColumnsRenamed({"product": "other_product", "buyers": "other_buyers", "mask": "other_mask"})
+    order = F.desc("shared_clients"), F.desc("other_buyers"), F.col("other_product")
+
+    by_mask = (others.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit((1 << LARGEST) - 1))))
+               .withColumn("shared_clients", in_both(F.col("mask"), F.col("other_mask"))).where("shared_clients > 0")
+               .withColumn("place", F.row_number().over(Window.partitionBy("mask").orderBy(*order)))
+               .where(F.col("place") <= n + 1))  # one of them may be the product itself
+    pairs = (rows.where("bit = 0").select("clients", "products", F.explode("products").alias("product"))
+             .select("product", F.explode("products").alias("other_product"), "clients")
+             .unionByName(products.join(by_mask, "mask").select("product", "other_product", F.lit(0).alias("clients")))
+             .where("product <> other_product")
+             .groupBy("product", "other_product").agg(F.sum("clients").alias("clients")))
+    best = Window.partitionBy("product").orderBy(*order)
+    return (pairs.join(products, "product").join(others, "other_product")
+            .withColumn("shared_clients", F.col("clients") + in_both(F.col("mask"), F.col("other_mask")))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("product", "rank", "other_product", "shared_clients",
+                    (F.col("shared_clients") / F.col("buyers")).alias("share")))
