@@ -38,6 +38,16 @@ def test_resampling_on_labels_it_did_not_see(spark, data_dir):
     assert rows[good].drawn.mean() > 0.97 and rows[rows.quality == 0].drawn.mean() < 0.05
 
 
+def test_resampling_tells_word_order(spark):
+    """Made-up texts that walk through the same words, forwards in good ones and backwards in others."""
+    texts = [[f"w{(start + step * (1 if i % 2 else -1)) % 50}" for step in range(40)]
+             for i, start in enumerate(np.random.default_rng(4).integers(0, 50, 600).tolist())]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(300)], "doc_id long, quality int, toxic int")
+    drawn = {r.doc_id for r in resample(docs, labels).collect()}
+    assert sum((i in drawn) == (i % 2 == 1) for i in range(300, 600)) > 285
+
+
 def test_resampling_without_labels_draws_texts_with_words(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (3, " ")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
