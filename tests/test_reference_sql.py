@@ -39,6 +39,7 @@ def _plain(v):
     (reference_sql.AMOUNT_FENCE, jobs.amount_fence),
     (reference_sql.CLIENT_SUMMARY, jobs.client_summary),
     (reference_sql.PRODUCT_STATS, jobs.product_stats),
+    (reference_sql.ALSO_BOUGHT, jobs.also_bought),
     (reference_sql.MONTHLY_SALES, jobs.monthly_sales),
     (reference_sql.COUNTRY_STATS, jobs.country_stats),
     (reference_sql.COUNTRY_REVENUE, jobs.country_revenue),

@@ -228,6 +228,21 @@ SELECT product, {_round_sum('amount')} AS chiffre_affaires, {_half_up_mean('amou
 FROM pwin GROUP BY product
 """
 
+ALSO_BOUGHT = f"""
+WITH {_PURCHASE_TAGGED},
+bought AS (SELECT DISTINCT client_id, product FROM pwin),
+buyers AS (SELECT product, count(*) AS n FROM bought GROUP BY product),
+shared AS (
+  SELECT a.product, b.product AS other_product, count(*) AS shared_clients
+  FROM bought a JOIN bought b ON a.client_id = b.client_id AND a.product <> b.product
+  GROUP BY ALL)
+SELECT s.product, row_number() OVER (
+         PARTITION BY s.product ORDER BY shared_clients DESC, o.n DESC, other_product) AS rank,
+       other_product, shared_clients, shared_clients / p.n AS share
+FROM shared s JOIN buyers p ON p.product = s.product JOIN buyers o ON o.product = s.other_product
+QUALIFY rank <= 10
+"""
+
 MONTHLY_SALES = f"""
 WITH {_PURCHASE_TAGGED}
 SELECT strftime(date_purchase, '%Y-%m') AS mois, {_round_sum('amount')} AS chiffre_affaires,
