@@ -12,6 +12,7 @@ from tidemark.operators.identities import merge_identities
 from tidemark.operators.metadata import refresh_info
 from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.plans.dashboards import detail_tables, serve_api_log
+from tidemark.streaming.api_calls import answer_items
 from tidemark.tables import (
     CLIENT_SUMMARY_SCHEMA,
     MONTHLY_SALES_SCHEMA,
@@ -142,6 +143,34 @@ def test_api_log_answers_every_endpoint(spark):
     assert [(r.call_id, r.found, r.details) for r in none] == [(13, False, None)]
 
 
+def test_whole_tables_unfold_after_the_last_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(api, "CALLS_PER_PART", 2)
+    monkeypatch.setattr(api, "ROWS_PER_PART", 3)
+    products = spark.createDataFrame([(f"p{i}", 100.0 - i, 1.0, 1) for i in range(10)], PRODUCT_STATS_SCHEMA)
+    calls = spark.range(7).select("id").withColumnsRenamed({"id": "call_id"}).withColumn("endpoint", F.lit("/products"))
+    listing = api.answer_product_listing(calls, products)
+    assert sorted((r.call_id, r.position, r.product) for r in listing.collect()) == [
+        (call, i + 1, f"p{i}") for call in range(7) for i in range(10)]
+    plan = listing._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Generate explode") < plan.index("Repartition")
+
+
+def test_replay_keeps_calls_without_answer(spark):
+    summary, products, months = _gold(spark)
+    ends = ["/products", "/sales/monthly", "/clients/top/{n}", "/clients/stats/by-country", "/elsewhere"]
+    names = [c.split()[0] for c in CALLS.split(", ")]
+    calls = spark.createDataFrame([tuple({"call_id": i, "endpoint": e}.get(n) for n in names)
+                                   for i, e in enumerate(ends)], CALLS)
+    meta = spark.createDataFrame([], REFRESH_META_SCHEMA)
+    empty = [t.limit(0) for t in (summary, products, months)]
+    replay = serve_api_log(calls, *empty, meta).collect()
+    assert sorted((r.call_id, r.status, r.position, r.record) for r in replay) == [
+        (i, 200, None, None) for i in range(5)]
+    items = answer_items(calls, *empty, meta).collect()
+    assert sorted((r.call_id, r.endpoint, r.position, r.item) for r in items) == [
+        (i, e, 0, None) for i, e in enumerate(ends)]
+
+
 def test_detail_tables(spark):
     rows = {(r.table_name, r.position): r.cells for r in detail_tables(*_gold(spark)).collect()}
     assert rows["clients", 2] == ["n2", "n2@x.org", "UK", "2,001.00 €", "2.00 €", "2"]
