@@ -1,4 +1,6 @@
-from tidemark.operators import marts, reports
+import datetime as dt
+
+from tidemark.operators import marts, quality, reports
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning
 
 
@@ -90,3 +92,23 @@ def test_all_rows_rejected(spark, hand_records):
     s = pc.stats().first()
     assert s.final_rows == 0 and s.data_loss_percentage == 100.0
     assert sum(v for k, v in s.asDict().items() if k.startswith("removed_")) == s.initial_rows
+
+
+def test_repeated_rows_are_told_apart_without_their_text(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", "a"), ("aa", ""), ("", "aa"), ("a", None)],
+                                 "x string, y string")
+    gate = quality.quality_gate(rows, "rows")
+    assert (gate.first().duplicates, gate.first().passed) == (1, False)
+    assert "named_struct(x" not in gate._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rejected_purchases_keep_the_text_of_their_id(spark, hand_records):
+    clients, purchases = hand_records
+    texts = ["012", "12.0", " 12 ", "12", "abc", None]
+    lines = spark.createDataFrame(
+        [(t, "1", "2024-01-05", "0", "Mouse", "q.csv", i, dt.datetime(2024, 12, 1)) for i, t in enumerate(texts)],
+        purchases.schema)
+    cleaning = PurchaseCleaning(lines, ClientCleaning(clients).clean)
+    assert [r.purchase_id for r in cleaning.rejected().orderBy("src_line").collect()] == texts
+    assert [r.purchase_id_text for r in cleaning.tagged_rows.orderBy("src_line").collect()] == [
+        "012", "12.0", " 12 ", None, "abc", None]
