@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from tidemark.operators import api, marts
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning
-from tidemark.streaming import batches
+from tidemark.streaming import api_calls, batches
 from tidemark.streaming.api_calls import answer_items, answers, start_api_stream
 from tidemark.streaming.gold import gold_rows, start_gold_stream
-from tidemark.tables import REFRESH_META_SCHEMA
+from tidemark.tables import REFRESH_META_SCHEMA, staged
 
 CALLS = ("call_id long, called_at timestamp_ntz, endpoint string, client_id string, product_name string, "
          "month string, country string, min_total double, page_limit int, page_skip int, top_n int")
@@ -101,6 +101,19 @@ def test_every_call_is_answered_once(spark, hand_records, tmp_path, stop):
     assert by_call[12] == [(1, "summary")] and by_call[13] == [(1, "refresh_info")]
 
 
+def test_answers_are_not_staged(spark, clients, purchases, monkeypatch):
+    calls = spark.createDataFrame([(0, "/products"), (1, "/products"), (2, "/unknown"), (3, None), (None, "/products")],
+                                  "call_id long, endpoint string")
+    calls = spark.createDataFrame([], CALLS).unionByName(calls, allowMissingColumns=True)
+    tables, found = gold(clients, purchases), []
+    monkeypatch.setattr(api_calls, "staged", lambda df: found.append(df.columns) or staged(df))
+    got = answer_items(calls, *tables, spark.createDataFrame([], REFRESH_META_SCHEMA)).collect()
+    assert found and not any("item" in columns for columns in found)
+    products = [r.product for r in tables[1].orderBy(F.desc("chiffre_affaires"), "product").collect()]
+    assert sorted((r.call_id, r.position, r.item) for r in got) == [
+        (c, i + 1, p) for c in (0, 1) for i, p in enumerate(products)] + [(2, 0, None), (3, 0, None)]
+
+
 def test_a_finished_batch_is_not_written_again(spark, tmp_path):
     log = batches.BatchLog(spark, str(tmp_path))
     for number in (1, 2):
