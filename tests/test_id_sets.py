@@ -12,7 +12,8 @@ def test_membership_is_exact_for_all_ids(spark):
     assert {r.k: r.known for r in got} == {i: i in IDS for i in asked} and len(got) == len(asked)
 
 
-def test_purchases_meet_clients_without_a_shuffle(spark, clients, purchases, monkeypatch):
+def test_purchases_meet_clients_without_a_shuffle(spark, hand_records, monkeypatch):
+    clients, purchases = hand_records
     def cleaned():
         found = PurchaseCleaning(purchases, ClientCleaning(clients).clean)
         return sorted(map(str, found.clean.collect())), sorted(map(str, found.rejected().collect()))

@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import api, marts
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning
 from tidemark.streaming import api_calls, batches
@@ -101,11 +103,11 @@ def test_every_call_is_answered_once(spark, hand_records, tmp_path, stop):
     assert by_call[12] == [(1, "summary")] and by_call[13] == [(1, "refresh_info")]
 
 
-def test_answers_are_not_staged(spark, clients, purchases, monkeypatch):
+def test_answers_are_not_staged(spark, hand_records, monkeypatch):
     calls = spark.createDataFrame([(0, "/products"), (1, "/products"), (2, "/unknown"), (3, None), (None, "/products")],
                                   "call_id long, endpoint string")
     calls = spark.createDataFrame([], CALLS).unionByName(calls, allowMissingColumns=True)
-    tables, found = gold(clients, purchases), []
+    tables, found = gold(*hand_records), []
     monkeypatch.setattr(api_calls, "staged", lambda df: found.append(df.columns) or staged(df))
     got = answer_items(calls, *tables, spark.createDataFrame([], REFRESH_META_SCHEMA)).collect()
     assert found and not any("item" in columns for columns in found)
