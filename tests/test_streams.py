@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
 from pyspark.sql import functions as F
 
 from tidemark.operators import api, marts
