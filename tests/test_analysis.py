@@ -54,6 +54,26 @@ def test_sales_cube(sales):
     assert len(levels) == 8 and set(levels.values()) == {5}
 
 
+def test_sales_cube_counts_buyers_without_copying_them_to_every_level(spark):
+    """Made-up sales; a product with empty text stays apart from the level of all products."""
+    draw = random.Random(4)
+    country = {c: draw.choice(("FR", "UK")) for c in range(12)}
+    sold = [(draw.randrange(12), dt.datetime(2024, draw.randrange(1, 4), 5), draw.choice(["a", "b", ""])) for _ in range(60)]
+    cube = sales_cube(spark.createDataFrame(list(country.items()), "client_id long, country string"),
+                      spark.createDataFrame([(*s, 1.0) for s in sold],
+                                            "client_id long, date_purchase timestamp_ntz, product string, amount double"))
+    want = {}
+    for client, day, product in sold:
+        full = {"country": country[client], "product": product, "mois": f"{day:%Y-%m}"}
+        for bits in range(8):
+            kept = [c for i, c in enumerate(full) if bits >> i & 1]
+            key = ("+".join(kept) or "total", *[full[c] if c in kept else "" for c in full])
+            want.setdefault(key, []).append(client)
+    assert {tuple(r)[:4]: (r.nb_achats, r.nb_clients) for r in cube.collect()} == {
+        key: (len(buyers), len(set(buyers))) for key, buyers in want.items()}
+    assert "distinct" not in cube._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_also_bought_equals_brute_force(spark):
     draw = random.Random(3)
     bought = [(draw.randrange(40), draw.choice("abcdefgh")) for _ in range(90)] + [(99, p) for p in "abcdefghi"]

@@ -36,26 +36,39 @@ def client_cohorts(purchases: DataFrame) -> DataFrame:
         round_money("_ca").alias("chiffre_affaires"))
 
 
-def _level(name: str) -> Column:
-    return F.when(F.grouping(name) == 0, F.lit(name))
-
-
 def sales_cube(clients: DataFrame, purchases: DataFrame) -> DataFrame:
     """Revenue, mean basket, purchases and buyers for all subsets of country, product and month.
 
     ``level`` names the columns of the subset; the others hold empty text. Purchases
-    are summed per client, product and month before they meet the client's country.
+    are summed per client, product and month before they meet the client's country. A client has one country, so buyers
+    add up over countries, and a cell is one buyer of its product and month. Only buyers of a product, of a month and
+    of anything are told apart by their ids.
     """
-    cells = purchases.groupBy("client_id", "product", month_key("date_purchase").alias("mois")).agg(
-        money_sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    cube = (cells.join(clients.select("client_id", "country"), "client_id").cube(*CUBE_COLUMNS).agg(
-        F.concat_ws("+", *[_level(c) for c in CUBE_COLUMNS]).alias("_level"),
-        *[F.grouping(c).alias(f"_all_{c}") for c in CUBE_COLUMNS],
-        F.sum("_sum").alias("_ca"), F.sum("_n").alias("nb_achats"),
-        F.count_distinct("client_id").alias("nb_clients")))
-    return cube.where("nb_achats > 0").select(
-        F.when(F.col("_level") == "", "total").otherwise(F.col("_level")).alias("level"),
-        *[F.when(F.col(f"_all_{c}") == 1, "").otherwise(F.col(c)).alias(c) for c in CUBE_COLUMNS],
+    cells = staged(purchases.groupBy("client_id", "product", month_key("date_purchase").alias("mois")).agg(
+        money_sum("amount").alias("_ca"), F.count(F.lit(1)).alias("nb_achats"))
+        .join(clients.select("client_id", "country"), "client_id"))
+
+    def of_levels(rows: DataFrame, levels: list[tuple[str, ...]], *measures: Column) -> DataFrame:
+        """Each row once per level (the columns that it keeps), alone and together with all other countries."""
+        kept = F.explode(F.array(*[F.struct(*[F.lit(c in (*level, *country)).alias(c) for c in CUBE_COLUMNS])
+                                   for level in levels for country in (("country",), ())]))
+        rows = rows.withColumn("_kept", kept)
+        texts = [F.when(F.col(f"_kept.{c}"), F.col(c) if c in rows.columns else F.lit("")).otherwise("").alias(c)
+                 for c in CUBE_COLUMNS]
+        return rows.select("_kept", *texts, *measures)
+
+    no_sums = F.lit(0).cast(cells.schema["_ca"].dataType).alias("_ca"), F.lit(0).cast("long").alias("nb_achats")
+    one, none = F.lit(1).alias("nb_clients"), F.lit(0).alias("nb_clients")
+    rows = of_levels(cells, [("product", "mois")], "_ca", "nb_achats", one).unionByName(
+        of_levels(cells, [("product",), ("mois",), ()], "_ca", "nb_achats", none))
+    for level in (("product",), ("mois",), ()):
+        buyers = cells.select("client_id", "country", *level).distinct()
+        rows = rows.unionByName(of_levels(buyers, [level], *no_sums, one))
+    cube = rows.groupBy("_kept", *CUBE_COLUMNS).agg(
+        *[F.sum(c).alias(c) for c in ("_ca", "nb_achats", "nb_clients")])
+    level = F.concat_ws("+", *[F.when(F.col(f"_kept.{c}"), F.lit(c)) for c in CUBE_COLUMNS])
+    return cube.select(
+        F.when(level == "", "total").otherwise(level).alias("level"), *CUBE_COLUMNS,
         round_money("_ca").alias("chiffre_affaires"),
         mean_half_up("_ca", "nb_achats").alias("panier_moyen"), "nb_achats", "nb_clients")
 
