@@ -6,13 +6,13 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidemark import jobs
-from tidemark.operators import marts
+from tidemark.operators import cleaning, marts
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, clean_purchases
 from tidemark.plans.incremental import merge_new_purchase_files
 from tidemark.streaming import purchases as stream
 from tidemark.streaming.purchases import start_purchase_stream
 from tidemark.streaming.batches import BatchLog
-from tidemark.tables import CLIENTS_SCHEMA, read_table
+from tidemark.tables import CLIENTS_SCHEMA, read_table, staged
 
 
 def _root(data_dir):
@@ -51,6 +51,14 @@ def test_merge_after_a_stopped_run_and_a_late_client(spark, hand_records):
     assert {1, 3, 4} <= {r.purchase_id for r in got.collect()}
 
 
+def test_merge_writes_each_checked_line_once_per_run(spark, hand_records, monkeypatch):
+    clients, purchases = hand_records
+    clean, written = ClientCleaning(clients).clean, []
+    monkeypatch.setattr(cleaning, "staged", lambda df: written.append(df.columns) or staged(df))
+    merge_new_purchase_files(spark, tempfile.mkdtemp(), purchases, clean, dt.datetime(2025, 1, 1)).collect()
+    assert sum("reason" in columns for columns in written) == 1
+
+
 def test_stream_in_waves_equals_batch(spark, data_dir):
     root = _root(data_dir)
     records = read_table(spark, root, "purchase_records")
