@@ -27,3 +27,12 @@ def test_purchases_meet_clients_without_a_shuffle(spark, hand_records, monkeypat
 
     monkeypatch.setattr(cleaning, "salted_join", no_join)
     assert cleaned() == joined
+
+
+def test_marks_are_the_same_for_scattered_ids(spark, monkeypatch):
+    ids = spark.createDataFrame([(i,) for i in [*IDS, 1]], "k long")
+    rows = spark.createDataFrame([(i,) for i in [*IDS, 2, 2, None]], "k long")
+    for blocks in (id_sets.MOST_BLOCKS, 0):
+        monkeypatch.setattr(id_sets, "MOST_BLOCKS", blocks)
+        got = id_sets.marked(rows, "k", ids, "found").collect()
+        assert sorted(map(str, got)) == sorted(f"Row(k={i}, found={i in IDS})" for i in [*IDS, 2, 2, None])

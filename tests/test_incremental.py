@@ -96,3 +96,16 @@ def test_running_state_follows_a_moving_fence_and_late_lines(spark, tmp_path):
             assert sorted(map(str, got(spark, f"{tmp_path}/work").collect())) == sorted(map(str, want.collect()))
     signs = [r.sign for r in BatchLog(spark, f"{tmp_path}/work").every("changes").collect()]
     assert signs.count(-1) > 5
+
+
+def test_lines_with_an_id_of_their_own_are_not_shuffled(spark):
+    """Made-up lines: only those of id 1 are compared."""
+    day = dt.datetime(2024, 7, 1)
+    lines = spark.createDataFrame(
+        [(i, 5.0, day, "f", n, 0, n, 1, day, "Mouse") for n, i in enumerate((1, 1, 2, 3))],
+        "purchase_id long, amount double, landed_at timestamp_ntz, src_file string, src_line long, _batch long, _row long, "
+        "client_id long, date_purchase timestamp_ntz, product string")
+    found = stream._candidates(lines, spark.createDataFrame([(1,)], "purchase_id long"))
+    assert sorted((r.purchase_id, r.src_line) for r in found.collect()) == [(1, 0), (2, 2), (3, 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [purchase_id") == 1 and "RepartitionByExpression" not in plan

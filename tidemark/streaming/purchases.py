@@ -8,10 +8,11 @@ state keeps their cost near that of the batch:
 * ``amounts`` counts the lines of every distinct amount. The counts of a batch are added to it, and the fence
   follows from it alone.
 * ``candidates`` holds the lines that may be kept now or later. Of the lines of a batch with the same purchase id
-  and amount only the first can be. They are sorted by id, so a look-up skips most of what lies outside
+  and amount only the first can be. Every file of them is sorted by id, so a look-up skips most of what lies outside
   the ids asked for.
 * Only the ids of new lines, and of lines with an amount that the fence has just moved over, can change their
   purchase. ``changes`` lists the purchases that these ids lose (``sign`` -1) and gain (+1).
+* Most ids have a single line ever. Such a line is compared with no other, so it is neither sorted nor shuffled.
 
 Silver purchases, monthly sales, the client summary and the cleaning counters are sums over these changes. Progress
 (which files were processed) lives in the stream's checkpoint, and what a batch wrote in its
@@ -34,11 +35,11 @@ from tidemark.operators.cleaning import (
     BATCH,
     PURCHASE_COLUMNS,
     PURCHASE_REASONS,
-    ROW_ID,
     ROW_KEY,
     named_counters,
     tag_through_client_check,
 )
+from tidemark.operators.id_sets import marked
 from tidemark.operators.quantiles import count_values, counted_fence
 from tidemark.streaming.batches import BatchLog
 from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, PURCHASE_FIELDS, staged
@@ -67,18 +68,35 @@ def _moved_over(before: Row, after: Row, amount: str) -> Column:
             | ((a > min(before.upper, after.upper)) & (a <= max(before.upper, after.upper))))
 
 
-def _changes(log: BatchLog, folder: str, batch_id: int, before: Row | None, after: Row) -> DataFrame:
+def _candidates(passing: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The first line of every purchase id and amount; ids outside ``repeated`` have one line."""
+    columns = ("purchase_id", "amount", *_LINE)
+    lines = marked(passing, "purchase_id", repeated, "_repeated")
+    first = (lines.where("_repeated").groupBy("purchase_id", "amount").agg(F.min(F.struct(*_LINE)).alias("line"))
+             .select("purchase_id", "amount", "line.*"))
+    return lines.where("not _repeated").select(*columns).unionByName(first).sortWithinPartitions("purchase_id")
+
+
+def _changes(log: BatchLog, folder: str, batch_id: int, repeated: DataFrame, before: Row | None, after: Row) -> DataFrame:
     """Purchases that a batch takes out (``sign`` -1) and puts in (+1)."""
-    candidates = log.every("candidates", folder)
-    ids = log.spark.read.parquet(f"{folder}/candidates").select("purchase_id")
-    # Most moves of the fence pass over no amount at all, which the small table of amounts tells.
-    if before is not None and not log.latest("amounts").where(_moved_over(before, after, "v")).isEmpty():
-        ids = ids.unionByName(log.every("candidates").where(_moved_over(before, after, "amount"))
-                              .select("purchase_id"))
+    new = log.spark.read.parquet(f"{folder}/candidates")
+    # Ids whose lines must be compared: those with several lines, and those that the fence has moved over.
+    ids = repeated
+    if before is not None:
+        low, high = new.agg(F.min("purchase_id"), F.max("purchase_id")).first()
+        earlier = log.every("candidates")
+        ids = ids.unionByName(marked(earlier.where(F.col("purchase_id").between(low, high)).select("purchase_id"),
+                                     "purchase_id", new, "_new").where("_new").select("purchase_id"))
+        # Most moves of the fence pass over no amount at all, which the small table of amounts tells.
+        if not log.latest("amounts").where(_moved_over(before, after, "v")).isEmpty():
+            ids = ids.unionByName(earlier.where(_moved_over(before, after, "amount")).select("purchase_id"))
     ids = staged(ids.distinct())
     low, high = ids.agg(F.min("purchase_id"), F.max("purchase_id")).first()
+    single = (marked(new, "purchase_id", ids, "_compared").where(~F.col("_compared") & _inside(after))
+              .select(F.lit(1).alias("sign"), *PURCHASE_COLUMNS))
     line = F.struct(*_LINE, "amount")
-    found = (candidates.where(F.col("purchase_id").between(low, high)).join(ids, "purchase_id", "left_semi")
+    compared = log.every("candidates", folder).where(F.col("purchase_id").between(low, high))
+    found = (marked(compared, "purchase_id", ids, "_compared").where("_compared")
              .groupBy("purchase_id").agg(
                  F.min(F.when(_inside(before) & (F.col(BATCH) != batch_id), line)).alias("old"),
                  F.min(F.when(_inside(after), line)).alias("new"))
@@ -86,7 +104,7 @@ def _changes(log: BatchLog, folder: str, batch_id: int, before: Row | None, afte
     signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("line")),
                      F.struct(F.lit(1).alias("sign"), F.col("new").alias("line")))
     return (found.select("purchase_id", F.explode(signed).alias("c")).where("c.line is not null")
-            .select("purchase_id", "c.sign", "c.line.*").select("sign", *PURCHASE_COLUMNS))
+            .select("purchase_id", "c.sign", "c.line.*").select("sign", *PURCHASE_COLUMNS).unionByName(single))
 
 
 def process_batch(work: str, clean_clients: DataFrame, as_of: _dt.datetime):
@@ -106,15 +124,14 @@ def process_batch(work: str, clean_clients: DataFrame, as_of: _dt.datetime):
             tagged = tag_through_client_check(kept(batch, "landing"), clean_clients, as_of, batch=batch_id)
             kept(tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("n")), "reasons")
             passing = tagged.where("reason is null")
-            first = passing.groupBy("purchase_id", "amount").agg(F.min(F.struct(*_LINE)).alias("line"))
-            kept(first.select("purchase_id", "amount", "line.*").repartitionByRange("purchase_id", ROW_ID)
-                 .sortWithinPartitions("purchase_id"), "candidates")
+            repeated = staged(passing.groupBy("purchase_id").count().where("count > 1").select("purchase_id"))
+            kept(_candidates(passing, repeated), "candidates")
             amounts = count_values(passing, "amount")
             if started:
                 amounts = amounts.unionByName(log.latest("amounts")).groupBy("v").agg(F.sum("c").alias("c"))
             after = kept(counted_fence(kept(amounts, "amounts")), "fence").first()
             before = log.latest("fence").first() if started else None
-            changes = kept(_changes(log, folder, batch_id, before, after), "changes")
+            changes = kept(_changes(log, folder, batch_id, repeated, before, after), "changes")
             money = F.when(F.col("sign") < 0, -as_money("amount")).otherwise(as_money("amount"))
             totals = F.sum(money).alias("_sum"), F.sum("sign").alias("_n")
             kept(changes.groupBy(month_key("date_purchase").alias("mois")).agg(*totals), "month_changes")
@@ -136,8 +153,11 @@ def _summed(log: BatchLog, table: str, *keys: str) -> DataFrame:
 
 def silver_purchases(spark: SparkSession, work: str) -> DataFrame:
     """Clean purchases as of the last finished batch."""
-    return (BatchLog(spark, work).every("changes").groupBy(*PURCHASE_COLUMNS)
-            .agg(F.sum("sign").alias("n")).where("n > 0").drop("n"))
+    changes = BatchLog(spark, work).every("changes")
+    # Only ids that once lost a purchase have changes that cancel out.
+    changes = marked(changes, "purchase_id", changes.where("sign < 0").select("purchase_id"), "_lost")
+    left = changes.where("_lost").groupBy(*PURCHASE_COLUMNS).agg(F.sum("sign").alias("n")).where("n > 0").drop("n")
+    return changes.where("not _lost").select(*PURCHASE_COLUMNS).unionByName(left)
 
 
 def monthly_sales(spark: SparkSession, work: str) -> DataFrame:
