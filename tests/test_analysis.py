@@ -6,7 +6,7 @@ from conftest import CLIENT_SCHEMA, PURCHASE_SCHEMA
 from pyspark.sql import functions as F
 
 from tidemark.operators import api
-from tidemark.operators.analysis import also_bought, client_cohorts, sales_cube
+from tidemark.operators.analysis import also_bought, basket_pairs, client_cohorts, sales_cube
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning
 from tidemark.operators.identities import merge_identities
 from tidemark.operators.metadata import refresh_info
@@ -87,6 +87,12 @@ def test_also_bought_equals_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_two_products_of_a_basket_are_paired_once(spark):
+    baskets = spark.createDataFrame([(2, [1, 4, 9]), (5, [4]), (1, [4, 9])], "clients long, ids array<long>")
+    got = sorted(map(tuple, basket_pairs(baskets).collect()))
+    assert got == [(1, 4, 9), (2, 1, 4), (2, 1, 9), (2, 4, 9)]
+
+
 def test_ids_that_share_emails_are_one_person(spark):
     """Made-up clients: 5, 1 and 3 are linked by a chain of e-mails, and 1, whose first e-mail is 5's, is no clean client."""
     day = dt.datetime(2024, 5, 1)

@@ -39,6 +39,13 @@ def test_null_tokens_are_exact(spark):
     assert _one(spark, text.null_if_token, " NA") == " NA"
 
 
+def test_strip_text(spark):
+    cases = {"a": "a", "": "", " ": "", "a b": "a b", "\u00a0a b": "a b", "a\u3000": "a", "\ta\n": "a", "é": "é", "é ": "é",
+             "\x7f": "\x7f", "\x00 ": "\x00", "a é": "a é", None: None}
+    for raw, want in cases.items():
+        assert _one(spark, text.strip_text, raw) == want, repr(raw)
+
+
 def test_email(spark):
     assert _one(spark, text.normalize_email, " ADA@Example.COM ") == "ada@example.com"
     assert _one(spark, text.is_valid_email, "zoë@example.net") is False

@@ -73,19 +73,29 @@ def sales_cube(clients: DataFrame, purchases: DataFrame) -> DataFrame:
         mean_half_up("_ca", "nb_achats").alias("panier_moyen"), "nb_achats", "nb_clients")
 
 
+def basket_pairs(baskets: DataFrame) -> DataFrame:
+    """``(clients, id, other_id)``: every two products of each basket once, the smaller id first; ``ids`` are sorted."""
+    return (baskets.select("clients", "ids", F.posexplode("ids").alias("place", "id"))
+            .select("clients", "id",
+                    F.explode(F.slice("ids", F.col("place") + 2, F.size("ids"))).alias("other_id")))
+
+
 def also_bought(purchases: DataFrame, n: int = 10) -> DataFrame:
     """For each product, the ``n`` others that most of its buyers also bought, best first.
 
-    Clients with exactly the same set of products count together as one basket with a weight. The ``LARGEST`` baskets may
+    Clients with exactly the same set of products count together as one basket with a weight. Products are paired by
+    number, and each two of them once, because pairs by far outnumber purchases. The ``LARGEST`` baskets may
     hold nearly every product, so their products are never paired: each product notes in ``mask`` which of them hold it,
     which tells how many of their clients two products share. A partner from these baskets alone can only be among the
     best ``n`` if it is among the best for the product's mask, and there are few masks.
     """
-    bought = purchases.select("client_id", "product").distinct()
-    baskets = staged(bought.groupBy("client_id").agg(F.sort_array(F.collect_list("product")).alias("products"))
-                     .groupBy("products").agg(F.count(F.lit(1)).alias("clients"))
+    bought = staged(purchases.select("client_id", "product").distinct())
+    numbers = staged(bought.select("product").distinct().withColumn("id", F.monotonically_increasing_id()))
+    baskets = staged(bought.join(numbers, "product").groupBy("client_id")
+                     .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+                     .groupBy("ids").agg(F.count(F.lit(1)).alias("clients"))
                      .withColumn("basket", F.monotonically_increasing_id()))
-    largest = (baskets.select("basket", "clients", F.size("products").alias("size"))
+    largest = (baskets.select("basket", "clients", F.size("ids").alias("size"))
                .orderBy(F.desc("size"), "basket").limit(LARGEST).collect())
     bit = F.lit(0)
     for i, b in enumerate(largest):
@@ -96,22 +106,24 @@ def also_bought(purchases: DataFrame, n: int = 10) -> DataFrame:
                     for i, b in enumerate(largest)), F.lit(0).cast("long"))
 
     rows = baskets.withColumn("bit", bit)
-    products = staged(rows.select("clients", "bit", F.explode("products").alias("product")).groupBy("product")
-                      .agg(F.sum("clients").alias("buyers"), F.sum("bit").cast("int").alias("mask")))
-    others = products.withColumnsRenamed({"product": "other_product", "buyers": "other_buyers", "mask": "other_mask"})
+    products = staged(rows.select("clients", "bit", F.explode("ids").alias("id")).groupBy("id")
+                      .agg(F.sum("clients").alias("buyers"), F.sum("bit").cast("int").alias("mask")).join(numbers, "id"))
+    others = products.withColumnsRenamed({c: f"other_{c}" for c in products.columns})
     order = F.desc("shared_clients"), F.desc("other_buyers"), F.col("other_product")
 
     by_mask = (others.withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit((1 << LARGEST) - 1))))
                .withColumn("shared_clients", in_both(F.col("mask"), F.col("other_mask"))).where("shared_clients > 0")
                .withColumn("place", F.row_number().over(Window.partitionBy("mask").orderBy(*order)))
                .where(F.col("place") <= n + 1))  # one of them may be the product itself
-    pairs = (rows.where("bit = 0").select("clients", "products", F.explode("products").alias("product"))
-             .select("product", F.explode("products").alias("other_product"), "clients")
-             .unionByName(products.join(by_mask, "mask").select("product", "other_product", F.lit(0).alias("clients")))
-             .where("product <> other_product")
-             .groupBy("product", "other_product").agg(F.sum("clients").alias("clients")))
-    best = Window.partitionBy("product").orderBy(*order)
-    return (pairs.join(products, "product").join(others, "other_product")
+    pairs = (basket_pairs(rows.where("bit = 0"))
+             .unionByName(products.join(by_mask, "mask").where("id <> other_id").select(
+                 F.lit(0).alias("clients"), F.least("id", "other_id").alias("id"),
+                 F.greatest("id", "other_id").alias("other_id")))
+             .groupBy("id", "other_id").agg(F.sum("clients").alias("clients")))
+    either = F.inline(F.array(F.struct("id", "other_id"), F.struct(F.col("other_id").alias("id"),
+                                                                   F.col("id").alias("other_id"))))
+    best = Window.partitionBy("id").orderBy(*order)
+    return (pairs.select("clients", either).join(products, "id").join(others, "other_id")
             .withColumn("shared_clients", F.col("clients") + in_both(F.col("mask"), F.col("other_mask")))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .select("product", "rank", "other_product", "shared_clients",
