@@ -3,6 +3,7 @@ import os
 import sys
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -77,3 +78,10 @@ def hand_records(spark):
     clients = spark.createDataFrame(_rows(CLIENT_LINES, "c.csv"), CLIENT_SCHEMA)
     purchases = spark.createDataFrame(_rows(PURCHASE_LINES, "p.csv"), PURCHASE_SCHEMA)
     return clients, purchases
+
+
+def codecs(table):
+    """The compression of every column in the Parquet files of ``table``."""
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in table.inputFiles()]
+    groups = [f.row_group(i) for f in files for i in range(f.num_row_groups)]  # an empty file has none
+    return {g.column(i).compression for g in groups for i in range(g.num_columns)}

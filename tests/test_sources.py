@@ -4,8 +4,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from conftest import codecs
 from tidemark.operators import marts
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, typed_purchase_lines
+from tidemark.plans import refresh
 from tidemark.plans.refresh import collection_changes, completed_stages, refresh_all, stage_outputs
 from tidemark.sources import files
 from tidemark.tables import CLIENT_SUMMARY_SCHEMA, REFRESH_META_SCHEMA
@@ -151,3 +153,9 @@ def test_finished_refresh_starts_over_with_new_files(spark):
     assert found["products"] == (5, 1, 0, 4, 0, 1)
     same = collection_changes(spark, after, after).collect()
     assert all(r.before == r.after == r.unchanged and not r.added + r.removed + r.changed for r in same)
+
+
+def test_silver_and_gold_are_stored_compactly(spark, hand_records, tmp_path):
+    _, silver, _ = refresh.build_silver(spark, *hand_records, str(tmp_path), "1")
+    _, gold = refresh.build_gold(spark, silver["silver/clients"], silver["silver/purchases"], str(tmp_path), "1")
+    assert {c for path in (silver | gold).values() for c in codecs(spark.read.parquet(path))} == {"ZSTD"}

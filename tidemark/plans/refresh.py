@@ -104,7 +104,7 @@ def land_raw(spark: SparkSession, client_files, purchase_files, out: str, attemp
     for name, frame in (("landing/clients", land_client_files(spark, client_files)),
                         ("landing/purchases", land_purchase_files(spark, purchase_files))):
         path = _attempt_path(out, name, attempt)
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.mode("overwrite").option("compression", "zstd").parquet(path)
         outputs[name] = path
     return outputs
 
@@ -137,7 +137,7 @@ def build_silver(spark: SparkSession, client_records: DataFrame, purchase_record
     }
     for name, frame in tables.items():
         path = _attempt_path(out, name, attempt)
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.mode("overwrite").option("compression", "zstd").parquet(path)
         outputs[name] = path
     counters = []
     for dataset, stats in (("clients", clients.stats()), ("purchases", purchases.stats())):
@@ -166,7 +166,7 @@ def build_gold(spark: SparkSession, silver_clients: str, silver_purchases: str,
     rows, outputs = [], {}
     for name, (frame, money, count) in tables.items():
         path = _attempt_path(out, f"gold/{name}", attempt)
-        frame.write.mode("overwrite").parquet(path)
+        frame.write.mode("overwrite").option("compression", "zstd").parquet(path)
         outputs[f"gold/{name}"] = path
         written = spark.read.parquet(path)
         r = written.agg(F.count(F.lit(1)).alias("n"),
