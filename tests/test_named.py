@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import codecs
 from tidemark.operators import marts, reports
 from tidemark.plans.named import TABLES, VersionedTables, describe_named_tables, describe_versions
 
@@ -58,3 +59,8 @@ def test_a_stop_leaves_readers_on_the_old_version(spark, tables, hand_records, m
     assert tables.current() == 1 and rows(describe_named_tables(spark, tables.database)) == before
     assert tables.refresh(clients, purchases) == 2
     assert rows(describe_named_tables(spark, tables.database)) == before
+
+
+def test_versions_are_stored_compactly(tables, hand_records):
+    tables.refresh(*hand_records)
+    assert {c for name in TABLES for c in codecs(tables.read(name))} == {"ZSTD"}

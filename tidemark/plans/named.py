@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.money import money_sum, round_money
 from tidemark.operators import marts
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning
-from tidemark.tables import DEFAULT_AS_OF
+from tidemark.tables import DEFAULT_AS_OF, stored
 
 TABLES = ("clients", "purchases", "gold_client_summary", "gold_product_stats", "gold_monthly_sales")
 _SWITCHES = "switch bigint, version bigint, attempt string"
@@ -71,9 +71,7 @@ class VersionedTables:
         attempt = f"run-{uuid.uuid4().hex}"
 
         def written(name: str, table: DataFrame) -> DataFrame:
-            path = f"{self.place}/{name}/attempt={attempt}"
-            table.write.parquet(path)
-            return self.spark.read.parquet(path)
+            return stored(table, f"{self.place}/{name}/attempt={attempt}")
 
         clients = written("clients", ClientCleaning(client_records, as_of).clean)
         purchases = written("purchases", PurchaseCleaning(purchase_records, clients, as_of).clean)
