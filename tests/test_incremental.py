@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from conftest import codecs
 from tidemark import jobs
 from tidemark.operators import cleaning, marts
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, clean_purchases
@@ -109,3 +110,10 @@ def test_lines_with_an_id_of_their_own_are_not_shuffled(spark):
     assert sorted((r.purchase_id, r.src_line) for r in found.collect()) == [(1, 0), (2, 2), (3, 3)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [purchase_id") == 1 and "RepartitionByExpression" not in plan
+
+
+def test_a_batch_is_stored_compactly(spark, hand_records, tmp_path):
+    clients, purchases = hand_records
+    stream.process_batch(str(tmp_path), staged(ClientCleaning(clients).clean), dt.datetime(2025, 1, 1))(purchases, 0)
+    log = BatchLog(spark, str(tmp_path))
+    assert {c for table in ("landing", "candidates", "changes") for c in codecs(log.latest(table))} == {"ZSTD"}

@@ -21,7 +21,7 @@ from tidemark.operators import marts
 from tidemark.operators.cleaning import ClientCleaning, PurchaseCleaning, recheck_clients, tag_lines
 from tidemark.streaming.batches import BatchLog
 from tidemark.streaming.purchases import LANDED_PURCHASE_SCHEMA
-from tidemark.tables import ARRIVAL, CLIENT_FIELDS, DEFAULT_AS_OF, PURCHASE_FIELDS
+from tidemark.tables import ARRIVAL, CLIENT_FIELDS, DEFAULT_AS_OF, PURCHASE_FIELDS, stored
 
 LANDED_CLIENT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CLIENT_FIELDS]
                                     + LANDED_PURCHASE_SCHEMA.fields[len(PURCHASE_FIELDS):])
@@ -44,16 +44,15 @@ def process_batch(work: str, as_of: _dt.datetime = DEFAULT_AS_OF):
         log = BatchLog(spark, work)
 
         def write(folder: str) -> None:
-            batch.write.parquet(f"{folder}/landing")
-            new = spark.read.parquet(f"{folder}/landing")
-            tag_lines(_of_kind(new, "purchase", PURCHASE_FIELDS), as_of, batch_id).write.parquet(f"{folder}/tagged")
+            new = stored(batch, f"{folder}/landing")
+            stored(tag_lines(_of_kind(new, "purchase", PURCHASE_FIELDS), as_of, batch_id), f"{folder}/tagged")
             clients = ClientCleaning(_of_kind(log.every("landing", folder), "client", CLIENT_FIELDS), as_of) \
                 .keep_winners().clean
             purchases = PurchaseCleaning(None, None, as_of, tagged=recheck_clients(
                 log.every("tagged", folder), clients)).keep_winners().clean
-            marts.client_summary(clients, purchases).write.parquet(f"{folder}/client_summary")
-            marts.product_stats(purchases).write.parquet(f"{folder}/product_stats")
-            marts.monthly_sales(purchases).write.parquet(f"{folder}/monthly_sales")
+            stored(marts.client_summary(clients, purchases), f"{folder}/client_summary")
+            stored(marts.product_stats(purchases), f"{folder}/product_stats")
+            stored(marts.monthly_sales(purchases), f"{folder}/monthly_sales")
 
         log.once(batch_id, write)
     return process

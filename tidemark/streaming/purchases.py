@@ -42,7 +42,7 @@ from tidemark.operators.cleaning import (
 from tidemark.operators.id_sets import marked
 from tidemark.operators.quantiles import count_values, counted_fence
 from tidemark.streaming.batches import BatchLog
-from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, PURCHASE_FIELDS, staged
+from tidemark.tables import ARRIVAL, DEFAULT_AS_OF, PURCHASE_FIELDS, staged, stored
 
 LANDED_PURCHASE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in PURCHASE_FIELDS]
@@ -115,8 +115,7 @@ def process_batch(work: str, clean_clients: DataFrame, as_of: _dt.datetime):
 
         def write(folder: str) -> None:
             def kept(df: DataFrame, table: str) -> DataFrame:
-                df.write.parquet(f"{folder}/{table}")
-                return spark.read.parquet(f"{folder}/{table}")
+                return stored(df, f"{folder}/{table}")
 
             started = bool(log.folders())
             if not started:
